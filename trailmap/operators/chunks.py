@@ -27,7 +27,9 @@ Building chunks from a row-per-item table never groups a whole sequence:
 3. Only sequences that cross a partition boundary need an offset. There are
    at most as many of those as partitions, so their offset table has at most
    ``2 * partitions`` rows and is broadcast with that bound.
-4. Rows are grouped into chunks within their segment.
+4. Rows are grouped into chunks within their segment, and the chunk table
+   is written once to the checkpoint folder; offsets are applied to it with
+   a broadcast join of that bounded table.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmap.session import scratch_path
+
 DEFAULT_CHUNK = 1024
 
 CHUNK_COLUMNS = ["seq", "cno", "start", "items", "n", "nchunks"]
@@ -96,6 +100,7 @@ def chunks_from_rows(
     dedupe: bool = False,
     chunk_size: int = DEFAULT_CHUNK,
     partitions: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Chunks of a table holding one row per item.
 
@@ -104,6 +109,11 @@ def chunks_from_rows(
     (``seq``, ``order``) are copies of one row; only one of them is kept, so
     ``order`` must end with a column that identifies the row (such as a row
     id). Rows whose ``seq`` or item is null are the caller's to drop first.
+
+    With ``materialize`` (the default) the chunks are written once to the
+    checkpoint folder (see :func:`stash`): every neighbor rule reads them
+    several times, and this keeps the sort and shuffles from being redone.
+    This runs a Spark job when called.
     """
     b = _check_chunk_size(chunk_size)
     keys = [f"_k{i}" for i in range(len(order))]
@@ -135,7 +145,21 @@ def chunks_from_rows(
         (F.row_number().over(seg_w.orderBy("_rid")) - 1).cast("long").alias("_lidx"),
         F.count(F.lit(1)).over(seg_w).alias("_segn"),
     )
-    segments = numbered.where(F.col("_lidx") == 0).select("_pid", "seq", "_segn")
+    # Chunks within each (partition, sequence) segment. The grouping keys
+    # contain the window's partitioning, so this needs no exchange.
+    local = numbered.groupBy(
+        "_pid", "seq", F.floor(F.col("_lidx") / b).cast("int").alias("_lc")
+    ).agg(
+        F.min("_lidx").alias("_lstart"),
+        F.array_sort(F.collect_list(F.struct("_lidx", "item"))).alias("_e"),
+        F.max("_segn").alias("_segn"),
+    ).select(
+        "_pid", "seq", "_lc", "_lstart", F.transform("_e", lambda x: x["item"]).alias("items"),
+        "_segn",
+    )
+    if materialize:
+        local = stash(local, "chunks")
+    segments = local.where(F.col("_lc") == 0).select("_pid", "seq", "_segn")
     spanning = (
         segments.groupBy("seq").agg(F.count(F.lit(1)).alias("_k")).where("_k > 1").select("seq")
     )
@@ -154,29 +178,26 @@ def chunks_from_rows(
         F.sum("_segn").over(whole).alias("_tot"),
         F.sum(seg_chunks).over(whole).alias("_totch"),
     )
-    placed = numbered.join(F.broadcast(offsets), ["_pid", "seq"], "left").select(
-        "_pid",
+    placed = local.join(F.broadcast(offsets), ["_pid", "seq"], "left")
+    return placed.select(
         "seq",
-        "item",
-        (F.col("_lidx") + F.coalesce("_off", F.lit(0))).alias("pos"),
-        (F.coalesce("_coff", F.lit(0)) + F.floor(F.col("_lidx") / b)).cast("int").alias("cno"),
+        (F.coalesce("_coff", F.lit(0)) + F.col("_lc")).cast("int").alias("cno"),
+        (F.col("_lstart") + F.coalesce("_off", F.lit(0))).alias("start"),
+        "items",
         F.coalesce("_tot", "_segn").alias("n"),
         F.coalesce("_totch", seg_chunks).cast("int").alias("nchunks"),
     )
-    grouped = placed.groupBy("_pid", "seq", "cno").agg(
-        F.min("pos").alias("start"),
-        F.array_sort(F.collect_list(F.struct("pos", "item"))).alias("_e"),
-        F.max("n").alias("n"),
-        F.max("nchunks").alias("nchunks"),
-    )
-    return grouped.select(
-        "seq",
-        "cno",
-        "start",
-        F.transform("_e", lambda x: x["item"]).alias("items"),
-        "n",
-        "nchunks",
-    )
+
+
+def stash(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as Parquet below the checkpoint folder and reads it back.
+
+    Later plans that use the result several times read the stored table
+    instead of recomputing its shuffles, and the lineage is cut there.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def positions(chunks: DataFrame) -> DataFrame:

@@ -75,19 +75,26 @@ def _tail(col_items: str = "items") -> Column:
     )
 
 
-def local_halt(items: str | Column) -> Column:
-    """Lowest index in ``items`` whose item occurs again later, else null.
+def sorted_occurrences(items: str | Column) -> Column:
+    """``items`` as (item, index) structs sorted by item, then index."""
+    arr = F.col(items) if isinstance(items, str) else items
+    return F.array_sort(F.transform(arr, lambda x, i: F.struct(x.alias("t"), i.alias("i"))))
+
 
-    Sorting (item, index) pairs puts each occurrence next to the item's
-    following one, so ``O(n log n)`` instead of comparing all pairs.
+def local_halt(srt: str) -> Column:
+    """Lowest index whose item occurs again later, from ``sorted_occurrences``.
+
+    Sorting puts each occurrence next to the item's following one, so this is
+    ``O(n log n)``. ``srt`` must name a column computed in an earlier
+    projection: it is read several times inside the lambdas, which keeps
+    Catalyst from inlining (and re-sorting) it per element.
     """
-    arr = F.col(items) if isinstance(items, str) else items
-    srt = F.array_sort(F.transform(arr, lambda x, i: F.struct(x.alias("t"), i.alias("i"))))
+    arr = F.col(srt)
     hits = F.filter(
         F.sequence(F.lit(1), F.greatest(F.size(arr) - 1, F.lit(1))),
-        lambda k: F.try_element_at(srt, k)["t"] == F.try_element_at(srt, k + 1)["t"],
+        lambda k: F.try_element_at(arr, k)["t"] == F.try_element_at(arr, k + 1)["t"],
     )
-    first = F.array_min(F.transform(hits, lambda k: F.try_element_at(srt, k)["i"]))
+    first = F.array_min(F.transform(hits, lambda k: F.try_element_at(arr, k)["i"]))
     return F.when(F.size(arr) >= 2, first)
 
 
@@ -102,8 +109,11 @@ def halt_positions(chunks: DataFrame) -> DataFrame:
 
 
 def _with_halt(chunks: DataFrame) -> DataFrame:
-    single = chunks.where(F.col("nchunks") == 1).withColumn(
-        "h", local_halt("items").cast("long")
+    single = (
+        chunks.where(F.col("nchunks") == 1)
+        .withColumn("_srt", sorted_occurrences("items"))
+        .withColumn("h", local_halt("_srt").cast("long"))
+        .drop("_srt")
     )
     multi = chunks.where(F.col("nchunks") > 1)
     multi = multi.join(halt_positions(multi), "seq", "left")
