@@ -4,11 +4,12 @@ A stripe store holds one count map per anchor item. Partial stripes from
 earlier runs (many per item) merge by element-wise sums; a new batch of
 basket lines adds its window-of-three counts.
 
-The store is a folder of versions, ``<store>/v=<n>``, each a complete Parquet
-table written next to the previous one, with a ``_batch`` marker naming the
+The store is a folder of versions, ``<store>/v=<n>.batch=<id>``, each a
+complete Parquet table written next to the previous one and named for the
 batch it added. An upsert writes version ``n + 1`` and never touches older
-versions, so a stop leaves the last complete version current; rerunning a
-batch that is already in the current version does nothing.
+versions, so a stop leaves the last complete version current; a batch whose
+id names any complete version is already in the store and is not added
+again.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from trailmap.operators.neighbors import neighbors
 from trailmap.operators.stripes import count_stripes, merge_stripes as merge
 from trailmap.operators.stripes import normalize_stripes as normalize, stripe_entries
 from trailmap.session import scratch_path
-from trailmap.sinks.text import _fs_path
+from trailmap.sinks.text import fs_path
 from trailmap.sources.tables import line_chunks, read_table
 
 
@@ -49,17 +50,20 @@ def merged_with_batch(stored: DataFrame, lines: DataFrame, entries: str = "entri
     return count_stripes(summed)
 
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    fs, root = _fs_path(spark, store)
+def _versions(spark: SparkSession, store: str) -> list[tuple[int, str, str]]:
+    """``(version, batch id, path)`` of the complete versions, ascending."""
+    fs, root = fs_path(spark, store)
     if not fs.exists(root):
         return []
+    jvm = spark.sparkContext._jvm
     out = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        ):
-            out.append(int(name[2:]))
+        if not (name.startswith("v=") and ".batch=" in name):
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            version, batch = name[2:].split(".batch=", 1)
+            out.append((int(version), batch, st.getPath().toString()))
     return sorted(out)
 
 
@@ -68,7 +72,7 @@ def current_store(spark: SparkSession, store: str) -> DataFrame | None:
     versions = _versions(spark, store)
     if not versions:
         return None
-    return spark.read.parquet(os.path.join(store, f"v={versions[-1]}"))
+    return spark.read.parquet(versions[-1][2])
 
 
 def upsert_batch(
@@ -77,30 +81,29 @@ def upsert_batch(
     """Adds a batch of basket lines to the stripe store at ``store``.
 
     ``seed`` (stored partial stripes with ``item, entries``) starts an empty
-    store. Returns the new current version. A batch already added (same
-    ``batch_id`` in the current version) is not counted again.
+    store. Returns the new current version. A batch already added (its id
+    names a complete version) is not counted again.
     """
+    if not batch_id or "/" in batch_id or "." in batch_id:
+        raise ValueError("batch_id must be a non-empty name without '/' or '.'")
     versions = _versions(spark, store)
+    if any(b == batch_id for _, b, _ in versions):
+        return spark.read.parquet(versions[-1][2])
     if versions:
-        latest = os.path.join(store, f"v={versions[-1]}")
-        current = spark.read.parquet(latest)
-        done = {r[0] for r in current.select("_batch").distinct().collect()}
-        if batch_id in done:
-            return current.select("item", "stripe")
-        base = current.select("item", F.col("stripe").alias("entries"))
+        base = spark.read.parquet(versions[-1][2]).select(
+            "item", F.col("stripe").alias("entries")
+        )
     else:
-        base = seed if seed is not None else None
+        base = seed
     new = (
         merged_with_batch(base, lines)
         if base is not None
         else count_stripes(batch_counts(lines))
     )
-    version = (versions[-1] + 1) if versions else 0
-    path = os.path.join(store, f"v={version}")
-    new.select("item", "stripe", F.lit(batch_id).alias("_batch")).write.mode(
-        "overwrite"
-    ).parquet(path)
-    return spark.read.parquet(path).select("item", "stripe")
+    version = (versions[-1][0] + 1) if versions else 0
+    path = os.path.join(store, f"v={version}.batch={batch_id}")
+    new.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stripe_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,6 +113,6 @@ def stripe_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         store,
         read_table(spark, tables_dir, "basket_lines"),
-        "basket_lines",
+        "basket_lines-1",
         seed=read_table(spark, tables_dir, "stripe_parts"),
     )

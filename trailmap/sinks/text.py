@@ -31,7 +31,7 @@ def _check(num_files: int, mode: str) -> None:
         raise ValueError(f"unknown write mode {mode!r}; expected one of {MODES}")
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -39,7 +39,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -58,7 +58,7 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> Non
         lines.write.mode("overwrite").text(path)
         return
     refuse_existing(spark, path, mode)
-    fs, target = _fs_path(spark, path)
+    fs, target = fs_path(spark, path)
     parent = target.getParent()
     staging = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
         parent, f".{target.getName()}.staging-{uuid.uuid4().hex[:12]}"
