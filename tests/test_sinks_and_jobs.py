@@ -155,3 +155,18 @@ def test_frequencies_by_method(spark, tmp_out):
         totals[r.method] = totals.get(r.method, 0) + r.cnt
     assert totals == {"PairCoocur": 12, "Stripe": 15, "Hybrid": 6}
     assert sorted(os.listdir(out)) == ["Hybrid", "PairCoocur", "Stripe"]
+
+
+def test_relative_frequencies_output_parallelism(spark):
+    lines = spark.createDataFrame([(x,) for x in BASKET_TEXT.splitlines()], "line string")
+    out = jobs.relative_frequencies(lines, method="PairCoocur", num_partitions=3)
+    parts = out.rdd.glom().map(lambda rows: [(r.item, r.neighbor) for r in rows]).collect()
+    assert len(parts) <= 3
+    seen = {}
+    for k, rows in enumerate(parts):
+        assert rows == sorted(rows)
+        for item, _ in rows:
+            seen.setdefault(item, set()).add(k)
+    assert all(len(v) == 1 for v in seen.values()) and len(seen) == 15
+    with pytest.raises(ValueError):
+        jobs.relative_frequencies(lines, num_partitions=0)

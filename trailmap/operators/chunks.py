@@ -63,21 +63,26 @@ def chunks_from_arrays(
     b = _check_chunk_size(chunk_size)
     seq_c = F.col(seq) if isinstance(seq, str) else seq
     items_c = F.col(items) if isinstance(items, str) else items
-    base = df.select(seq_c.alias("seq"), items_c.alias("_items")).where(
-        F.size("_items") > 0
-    )
-    n = F.size("_items").cast("long")
+    # No filter on the array here: Spark would push it below the projection
+    # and evaluate the (often regex) array expression twice. Empty and null
+    # arrays yield no chunk through the empty branch instead.
+    base = df.select(seq_c.alias("seq"), items_c.alias("_items"))
+    n = F.coalesce(F.size("_items"), F.lit(0)).cast("long")
     nch = ((n + (b - 1)) / b).cast("long").cast("int")
     base = base.select("seq", "_items", n.alias("n"), nch.alias("nchunks"))
-    parts = F.when(
-        F.col("nchunks") == 1,
-        F.array(F.struct(F.lit(0).alias("cno"), F.col("_items").alias("items"))),
-    ).otherwise(
-        F.transform(
-            F.sequence(F.lit(0), F.col("nchunks") - 1),
-            lambda k: F.struct(
-                k.alias("cno"), F.slice("_items", k * b + 1, F.lit(b)).alias("items")
-            ),
+    parts = (
+        F.when(F.col("n") <= 0, F.array().cast("array<struct<cno:int,items:array<string>>>"))
+        .when(
+            F.col("nchunks") == 1,
+            F.array(F.struct(F.lit(0).alias("cno"), F.col("_items").alias("items"))),
+        )
+        .otherwise(
+            F.transform(
+                F.sequence(F.lit(0), F.greatest(F.col("nchunks") - 1, F.lit(0))),
+                lambda k: F.struct(
+                    k.alias("cno"), F.slice("_items", k * b + 1, F.lit(b)).alias("items")
+                ),
+            )
         )
     )
     out = base.select("seq", "n", "nchunks", F.inline(parts))

@@ -31,6 +31,7 @@ from trailmap.plans.common import pair_frequencies_of, stripes_of
 from trailmap.plans.text import word_count_of
 from trailmap.session import checkpoint_root, scratch_path
 from trailmap.sinks.text import (
+    cluster_by_item,
     read_counts,
     refuse_existing,
     write_counts,
@@ -86,12 +87,22 @@ def relative_frequencies(
     col: str = "line",
     method: str = "PairCoocur",
     neighborhood: str | None = None,
+    num_partitions: int | None = None,
     window: int = 3,
     chunk_size: int = DEFAULT_CHUNK,
 ) -> DataFrame:
-    """Pair rows of ``method``, optionally with another neighbor rule."""
+    """Pair rows of ``method``, optionally with another neighbor rule.
+
+    With ``num_partitions`` the rows come clustered into that many
+    partitions, each item wholly in one and each partition sorted.
+    """
     mode, rule = check_method(method, neighborhood)
-    return pair_frequencies_of(_chunks(df, col, mode, chunk_size), rule, window)
+    if num_partitions is not None and int(num_partitions) < 1:
+        raise ValueError("num_partitions must be at least 1")
+    freqs = pair_frequencies_of(_chunks(df, col, mode, chunk_size), rule, window)
+    if num_partitions is None:
+        return freqs
+    return cluster_by_item(freqs, int(num_partitions))
 
 
 def item_popularity_of(df: DataFrame, col: str = "line") -> DataFrame:
