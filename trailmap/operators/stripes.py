@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from trailmap.operators.counts import pair_counts
 
 
-def _map_of(entries_col: str):
-    return F.map_from_entries(F.array_sort(F.col(entries_col)))
-
-
 def to_stripes(freqs: DataFrame, value: str = "rel_freq") -> DataFrame:
     """``item, stripe``: gathers pair rows into one map per item."""
     return freqs.groupBy("item").agg(

@@ -1,4 +1,4 @@
-"""Session helpers: shared scratch space and recommended settings."""
+"""Session helpers: the shared checkpoint folder and scratch paths in it."""
 
 from __future__ import annotations
 
@@ -8,36 +8,23 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings this library is planned around. AQE re-plans joins from measured
-# shuffle sizes (broadcast only when the built side is small, skew splitting
-# for hot keys) and coalesces small partitions.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session has none (a local test session), a fresh temporary folder
-    is created and set, so that later calls agree on it.
+    On a cluster this is shared storage named by the cluster's settings.
+    When the session has none (a local session), a fresh temporary folder is
+    created and set, so that later calls agree on it.
     """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
-    if not conf:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = tempfile.mkdtemp(prefix="trailmap-ckpt-")
-    spark.sparkContext.setCheckpointDir(conf)
-    return spark.sparkContext.getCheckpointDir() or conf
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trailmap-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint folder for one run's output."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
