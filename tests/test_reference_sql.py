@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import duck, same_rows
 from trailmap.plans import baskets, clicks, jobs, orders, text
@@ -55,3 +56,57 @@ def test_query_matches_reference(spark, tables, name):
     path, con = tables
     query, statement = CASES[name]
     same_rows(query(spark, path).collect(), con.sql(statement).fetchall())
+
+
+def _entries(df):
+    return df.select("item", F.explode("stripe").alias("neighbor", "value"))
+
+
+def _positions(key, col):
+    return lambda df: df.select(key, F.posexplode(col)).select(
+        key, F.col("pos").cast("long"), "col"
+    )
+
+
+def _shares(statement):
+    return f"SELECT item, neighbor, rel_freq FROM ({statement})"
+
+
+def _seq_positions(statement):
+    return f"SELECT seq, CAST(pos AS BIGINT), item FROM ({statement})"
+
+
+FLATTENED = {
+    "basket_stripes": (baskets.basket_stripe_frequencies, _entries,
+                       _shares(sql.BASKET_WINDOW_FREQUENCIES)),
+    "basket_hybrid": (baskets.basket_hybrid_frequencies, _entries,
+                      _shares(sql.BASKET_HALT_FREQUENCIES)),
+    "click_window_stripes": (clicks.click_window_stripes, _entries,
+                             _shares(sql.CLICK_WINDOW_FREQUENCIES)),
+    "click_hybrid_stripes": (clicks.click_hybrid_stripes, _entries,
+                             _shares(sql.CLICK_HALT_FREQUENCIES)),
+    "to_stripes": (clicks.to_stripes, _entries, _shares(sql.CLICK_PAIR_FREQUENCIES)),
+    "text_hybrid_stripes": (text.text_hybrid_stripes, _entries,
+                            _shares(sql.TEXT_HALT_FREQUENCIES)),
+    "order_stripes": (orders.order_part_stripes, _entries,
+                      _shares(sql.ORDER_PART_WINDOW_FREQUENCIES)),
+    "order_hybrid": (orders.order_part_hybrid_stripes, _entries,
+                     _shares(sql.ORDER_PART_HALT_FREQUENCIES)),
+    "line_stripes": (jobs.basket_line_stripe_frequencies, _entries,
+                     _shares(sql.BASKET_LINE_WINDOW_FREQUENCIES)),
+    "line_hybrid": (jobs.basket_line_hybrid_frequencies, _entries,
+                    _shares(sql.BASKET_LINE_HALT_FREQUENCIES)),
+    "order_sequences": (orders.sequences_from_rows, _positions("seq_id", "items"),
+                        _seq_positions(sql.ORDER_POSITIONS)),
+    "basket_sequences": (baskets.basket_sequences_build, _positions("basket_id", "items"),
+                         _seq_positions(sql.BASKET_POSITIONS)),
+    "click_sequences": (clicks.click_sequences_build, _positions("visitor_id", "pages"),
+                        _seq_positions(sql.CLICK_POSITIONS)),
+}
+
+
+@pytest.mark.parametrize("name", sorted(FLATTENED))
+def test_flattened_query_matches_reference(spark, tables, name):
+    path, con = tables
+    query, flatten, statement = FLATTENED[name]
+    same_rows(flatten(query(spark, path)).collect(), con.sql(statement).fetchall())
