@@ -12,8 +12,8 @@ Hybrid      space        halt_on_repeat   one map per item
 =========== ============ ================ =====================
 
 The column functions take a DataFrame with a line column; the ``*_job``
-functions read a folder of text files and write text output the way the
-classic batch jobs did (``item neighbor<TAB>f`` or ``item<TAB><(B,f)...>``).
+functions read a folder of text files and write text output
+(``item neighbor<TAB>f`` or ``item<TAB><(B,f)...>``).
 """
 
 from __future__ import annotations
