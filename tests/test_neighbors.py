@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from trailmap.operators.chunks import chunks_from_arrays, chunks_from_rows, sequences_from_chunks
 from trailmap.operators.neighbors import neighbors, RULES
