@@ -93,3 +93,24 @@ def test_bad_rule(spark):
         neighbors(chunks_from_arrays(df, "seq", "items"), "nope")
     with pytest.raises(ValueError):
         neighbors(chunks_from_arrays(df, "seq", "items"), "window", 0)
+
+
+@pytest.mark.parametrize("chunk_size", [1, 2, 5, 1024])
+@pytest.mark.parametrize("rule", RULES)
+def test_counts_match_listing(spark, rule, chunk_size):
+    from collections import Counter
+
+    from trailmap.operators.neighbors import neighbor_counts
+
+    seqs = _random_seqs(300 + chunk_size)
+    df = _rows_df(spark, seqs, 3)
+    chunks = chunks_from_rows(df, "seq", ["k"], "item", chunk_size=chunk_size, partitions=4)
+    expect = Counter((a, b) for _, _, a, b in brute.all_pairs(seqs, rule, 3))
+    got = {(r.item, r.neighbor): r.cnt for r in neighbor_counts(chunks, rule, 3).collect()}
+    assert got == dict(expect)
+    per_seq = Counter((s, a, b) for s, _, a, b in brute.all_pairs(seqs, rule, 3))
+    got_seq = {
+        (r.seq, r.item, r.neighbor): r.cnt
+        for r in neighbor_counts(chunks, rule, 3, by_seq=True).collect()
+    }
+    assert got_seq == dict(per_seq)

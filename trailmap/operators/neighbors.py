@@ -200,6 +200,72 @@ def _window_pairs(chunks: DataFrame, w: int) -> DataFrame:
     return inside.unionByName(cross)
 
 
+def _until_repeat_cross_weighted(chunks: DataFrame, halted: bool) -> DataFrame:
+    """Cross-chunk until-repeat pairs as ``seq, item, neighbor, w`` weights.
+
+    A chunk that an anchor spans completely (its item is absent there)
+    contributes the chunk's item histogram, one row per distinct item, rather
+    than one row per position; only the chunk where the item recurs is cut
+    at that recurrence and exploded.
+    """
+    multi = chunks.where(F.col("nchunks") > 1)
+    cols = ["seq", "cno", "nchunks"] + (["h"] if halted else [])
+    occ = multi.select(*cols, "start", F.posexplode("items").alias("_i", "item")).select(
+        *cols, "item", (F.col("start") + F.col("_i")).alias("pos")
+    )
+    per_chunk = occ.groupBy("seq", "cno", "item").agg(
+        F.max("pos").alias("pos"),
+        F.count(F.lit(1)).alias("_c"),
+        F.max("nchunks").alias("nchunks"),
+        *([F.max("h").alias("h")] if halted else []),
+    )
+    nxt = F.lead("cno").over(Window.partitionBy("seq", "item").orderBy("cno"))
+    reach = per_chunk.select("seq", "cno", "item", "pos", "nchunks", *(["h"] if halted else []),
+                             nxt.alias("_next")).where(F.col("cno") < F.col("nchunks") - 1)
+    if halted:
+        reach = reach.where(F.col("h").isNull() | (F.col("pos") <= F.col("h")))
+    last_full = F.coalesce(F.col("_next") - 1, F.col("nchunks") - 1)
+    spanned = reach.where(F.col("cno") + 1 <= last_full).select(
+        "seq", "item", F.explode(F.sequence(F.col("cno") + 1, last_full)).alias("cno")
+    )
+    hist = per_chunk.select("seq", "cno", F.col("item").alias("neighbor"), F.col("_c").alias("w"))
+    full = spanned.join(hist, ["seq", "cno"]).select("seq", "item", "neighbor", "w")
+    stops = reach.where(F.col("_next").isNotNull()).select(
+        "seq", "item", F.col("_next").alias("cno")
+    )
+    targets = multi.select("seq", "cno", F.col("items").alias("_titems"))
+    cut = stops.join(targets, ["seq", "cno"]).select(
+        "seq",
+        "item",
+        F.explode(_until_next(F.col("_titems"), F.col("item"))).alias("neighbor"),
+        F.lit(1).cast("long").alias("w"),
+    )
+    return full.unionByName(cut)
+
+
+def neighbor_counts(
+    chunks: DataFrame, rule: str = "until_repeat", window: int = 3, by_seq: bool = False
+) -> DataFrame:
+    """``item, neighbor, cnt`` (with ``seq`` first when ``by_seq``) under ``rule``.
+
+    Equal to counting the rows of :func:`neighbors`, but cross-chunk spans
+    are counted from chunk histograms instead of being listed, so a long
+    sequence costs rows in proportion to its distinct items per chunk.
+    """
+    check_rule(rule, window)
+    keys = (["seq"] if by_seq else []) + ["item", "neighbor"]
+    if rule == "window":
+        rows = _window_pairs(chunks, int(window)).select(*keys, F.lit(1).cast("long").alias("w"))
+    else:
+        halted = rule == "halt_on_repeat"
+        base = _with_halt(chunks) if halted else chunks
+        inside = _until_repeat_in_chunk(base, halted).select(
+            *keys, F.lit(1).cast("long").alias("w")
+        )
+        rows = inside.unionByName(_until_repeat_cross_weighted(base, halted).select(*keys, "w"))
+    return rows.groupBy(*keys).agg(F.sum("w").cast("long").alias("cnt"))
+
+
 def neighbors(chunks: DataFrame, rule: str = "until_repeat", window: int = 3) -> DataFrame:
     """One row per co-occurrence under ``rule``: ``seq, pos, item, neighbor``."""
     check_rule(rule, window)

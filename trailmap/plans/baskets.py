@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from trailmap.operators.chunks import DEFAULT_CHUNK, sequences_from_chunks
 from trailmap.operators.counts import marginals as marginals_of_chunks
-from trailmap.operators.counts import pair_counts as count_pairs
-from trailmap.operators.neighbors import neighbors
+from trailmap.operators.neighbors import neighbor_counts, neighbors
 from trailmap.plans.common import (
     fanout_per_sequence,
     item_stats,
@@ -50,7 +49,7 @@ def basket_hybrid_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sparse co-occurrence matrix ``item, neighbor, cnt`` (until-repeat)."""
-    return count_pairs(neighbors(_baskets(spark, tables_dir), "until_repeat"))
+    return neighbor_counts(_baskets(spark, tables_dir), "until_repeat")
 
 
 def marginals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def anchor_fanout_of(chunks: DataFrame) -> DataFrame:
         F.sum(F.col("n") - F.col("f") - F.col("c")).cast("long").alias("total"),
     )
     distinct = (
-        count_pairs(neighbors(chunks, "until_repeat"))
+        neighbor_counts(chunks, "until_repeat")
         .groupBy("item")
         .agg(F.count(F.lit(1)).cast("long").alias("distinct_neighbors"))
     )
@@ -140,7 +139,7 @@ def approx_frequent_pairs(
     spark: SparkSession, tables_dir: str, share: float = 0.0005
 ) -> DataFrame:
     """Basket item pairs holding at least ``share`` of all co-occurrences."""
-    counts = count_pairs(neighbors(_baskets(spark, tables_dir), "until_repeat"))
+    counts = neighbor_counts(_baskets(spark, tables_dir), "until_repeat")
     return frequent_pairs_of(counts, share)
 
 
@@ -163,7 +162,7 @@ def hit_rate_of(
     test_ids = times.where(F.col("_t") >= cut).select("basket_id")
     train = basket_chunks(rows.join(train_ids, "basket_id", "left_semi"), chunk_size)
     test = basket_chunks(rows.join(test_ids, "basket_id", "left_semi"), chunk_size)
-    counts = count_pairs(neighbors(train, "until_repeat"))
+    counts = neighbor_counts(train, "until_repeat")
     best = top_k(counts.withColumn("rel_freq", F.col("cnt").cast("double")), k).select(
         "item", "neighbor", F.lit(True).alias("_hit")
     )

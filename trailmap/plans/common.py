@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmap.operators.chunks import positions
-from trailmap.operators.counts import normalize, pair_counts
-from trailmap.operators.neighbors import neighbors
+from trailmap.operators.counts import normalize
+from trailmap.operators.neighbors import neighbor_counts, neighbors
 from trailmap.operators.stripes import frequency_stripes
 
 
 def pair_frequencies_of(chunks: DataFrame, rule: str = "until_repeat", window: int = 3) -> DataFrame:
     """``item, neighbor, cnt, total, rel_freq`` under ``rule``."""
-    return normalize(pair_counts(neighbors(chunks, rule, window)))
+    return normalize(neighbor_counts(chunks, rule, window))
 
 
 def stripes_of(chunks: DataFrame, rule: str = "until_repeat", window: int = 3) -> DataFrame:
     """``item, stripe map<string,double>`` under ``rule``."""
-    return frequency_stripes(pair_counts(neighbors(chunks, rule, window)))
+    return frequency_stripes(neighbor_counts(chunks, rule, window))
 
 
 def listing(chunks: DataFrame, rule: str, window: int, seq_name: str) -> DataFrame:

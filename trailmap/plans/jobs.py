@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmap.operators.chunks import DEFAULT_CHUNK
-from trailmap.operators.neighbors import RULES, check_rule, neighbors
+from trailmap.operators.neighbors import RULES, check_rule, neighbor_counts
 from trailmap.operators.stripes import frequency_stripes
-from trailmap.operators.counts import normalize, pair_counts
+from trailmap.operators.counts import normalize
 from trailmap.plans.common import pair_frequencies_of, stripes_of
 from trailmap.plans.text import word_count_of
 from trailmap.session import checkpoint_root, scratch_path
@@ -238,7 +238,7 @@ def run_method(
         raise ValueError("reducers must be at least 1")
     refuse_existing(spark, output_path, mode)
     chunks = line_chunks(read_lines(spark, input_path), "line", tok)
-    counts = _checkpointed(pair_counts(neighbors(chunks, rule, 3)))
+    counts = _checkpointed(neighbor_counts(chunks, rule, 3))
     freqs = normalize(counts)
     if method == "PairCoocur":
         write_pairs(freqs, output_path, reducers, mode)

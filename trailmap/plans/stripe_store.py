@@ -19,8 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.operators.counts import pair_counts
-from trailmap.operators.neighbors import neighbors
+from trailmap.operators.neighbors import neighbor_counts
 from trailmap.operators.stripes import count_stripes, merge_stripes as merge
 from trailmap.operators.stripes import normalize_stripes as normalize, stripe_entries
 from trailmap.session import scratch_path
@@ -40,7 +39,7 @@ def normalize_stripes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_counts(lines: DataFrame, col: str = "line", window: int = 3) -> DataFrame:
     """``item, neighbor, cnt``: window counts of space-cut lines."""
-    return pair_counts(neighbors(line_chunks(lines, col, "space"), "window", window))
+    return neighbor_counts(line_chunks(lines, col, "space"), "window", window)
 
 
 def merged_with_batch(stored: DataFrame, lines: DataFrame, entries: str = "entries") -> DataFrame:
