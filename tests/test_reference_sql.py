@@ -110,3 +110,19 @@ def test_flattened_query_matches_reference(spark, tables, name):
     path, con = tables
     query, flatten, statement = FLATTENED[name]
     same_rows(flatten(query(spark, path)).collect(), con.sql(statement).fetchall())
+
+
+def test_distinct_neighbor_estimates_within_bounds(spark, tables):
+    path, con = tables
+    exact = {
+        r[0]: r[1]
+        for r in con.sql(
+            f"SELECT item, distinct_neighbors FROM ({sql.BASKET_ANCHOR_FANOUT}) "
+            "WHERE distinct_neighbors > 0"
+        ).fetchall()
+    }
+    est = {r.item: r.distinct_est for r in baskets.approx_distinct_neighbors(spark, path).collect()}
+    assert set(est) == set(exact)
+    errors = [abs(est[k] - exact[k]) / exact[k] for k in exact]
+    assert max(errors) <= 0.25
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)

@@ -243,26 +243,35 @@ def _until_repeat_cross_weighted(chunks: DataFrame, halted: bool) -> DataFrame:
     return full.unionByName(cut)
 
 
+def weighted_pairs(chunks: DataFrame, rule: str = "until_repeat", window: int = 3) -> DataFrame:
+    """``seq, item, neighbor, w``: co-occurrences, some folded into weights.
+
+    Summing ``w`` per key gives the counts of :func:`neighbors`; the set of
+    (item, neighbor) keys is the same. Chunks an anchor spans completely come
+    as their item histograms, so a long sequence costs rows in proportion to
+    its distinct items per chunk rather than to its pairs.
+    """
+    check_rule(rule, window)
+    keys = ["seq", "item", "neighbor"]
+    one = F.lit(1).cast("long").alias("w")
+    if rule == "window":
+        return _window_pairs(chunks, int(window)).select(*keys, one)
+    halted = rule == "halt_on_repeat"
+    base = _with_halt(chunks) if halted else chunks
+    inside = _until_repeat_in_chunk(base, halted).select(*keys, one)
+    return inside.unionByName(_until_repeat_cross_weighted(base, halted).select(*keys, "w"))
+
+
 def neighbor_counts(
     chunks: DataFrame, rule: str = "until_repeat", window: int = 3, by_seq: bool = False
 ) -> DataFrame:
     """``item, neighbor, cnt`` (with ``seq`` first when ``by_seq``) under ``rule``.
 
-    Equal to counting the rows of :func:`neighbors`, but cross-chunk spans
-    are counted from chunk histograms instead of being listed, so a long
-    sequence costs rows in proportion to its distinct items per chunk.
+    Equal to counting the rows of :func:`neighbors`, computed from
+    :func:`weighted_pairs` with partial aggregation before the shuffle.
     """
-    check_rule(rule, window)
     keys = (["seq"] if by_seq else []) + ["item", "neighbor"]
-    if rule == "window":
-        rows = _window_pairs(chunks, int(window)).select(*keys, F.lit(1).cast("long").alias("w"))
-    else:
-        halted = rule == "halt_on_repeat"
-        base = _with_halt(chunks) if halted else chunks
-        inside = _until_repeat_in_chunk(base, halted).select(
-            *keys, F.lit(1).cast("long").alias("w")
-        )
-        rows = inside.unionByName(_until_repeat_cross_weighted(base, halted).select(*keys, "w"))
+    rows = weighted_pairs(chunks, rule, window)
     return rows.groupBy(*keys).agg(F.sum("w").cast("long").alias("cnt"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trailmap.operators.chunks import DEFAULT_CHUNK, sequences_from_chunks
 from trailmap.operators.counts import marginals as marginals_of_chunks
-from trailmap.operators.neighbors import neighbor_counts, neighbors
+from trailmap.operators.neighbors import neighbor_counts, neighbors, weighted_pairs
 from trailmap.plans.common import (
     fanout_per_sequence,
     item_stats,
@@ -111,16 +111,34 @@ def basket_sequence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence_profile_of(_baskets(spark, tables_dir))
 
 
-def approx_distinct_neighbors(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct until-repeat neighbors per item (HyperLogLog++).
+def distinct_neighbor_estimates(
+    chunks: DataFrame, rsd: float = 0.01, exact_below: int = 100
+) -> DataFrame:
+    """``item, distinct_est``: distinct until-repeat neighbors per item.
 
-    Each task keeps one sketch per item, so the shuffle carries sketches,
-    not pairs. With ``rsd = 0.01`` the estimate is within a few percent.
+    HyperLogLog++ sketches are built per item in each task, so the shuffle
+    carries sketches rather than pairs. At a few distinct values a single
+    register collision is a large relative error, so items estimated below
+    ``exact_below`` are counted exactly; their pairs are few by definition.
     """
-    pairs = neighbors(_baskets(spark, tables_dir), "until_repeat")
-    return pairs.groupBy("item").agg(
-        F.approx_count_distinct("neighbor", rsd).cast("double").alias("distinct_est")
+    rows = weighted_pairs(chunks, "until_repeat")
+    est = rows.groupBy("item").agg(F.approx_count_distinct("neighbor", rsd).alias("_est"))
+    small = est.where(F.col("_est") < int(exact_below)).select("item")
+    exact = (
+        rows.join(small, "item", "left_semi")
+        .select("item", "neighbor")
+        .distinct()
+        .groupBy("item")
+        .agg(F.count(F.lit(1)).alias("_exact"))
     )
+    return est.join(exact, "item", "left").select(
+        "item", F.coalesce("_exact", "_est").cast("double").alias("distinct_est")
+    )
+
+
+def approx_distinct_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct until-repeat neighbors per item, to find hot anchors."""
+    return distinct_neighbor_estimates(_baskets(spark, tables_dir))
 
 
 def frequent_pairs_of(counts: DataFrame, share: float) -> DataFrame:
