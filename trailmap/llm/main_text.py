@@ -122,7 +122,7 @@ def text_blocks_of(page: str) -> list[Block]:
 def content_score(block: Block) -> float:
     """The classifier's log-odds that a block is content: its surroundings, length, links and sentence marks."""
     words = block.text.count(" ") + 1
-    score = block.mark + min(words, 40) / 20 - 1.0
+    score = block.mark + min(words, 40) / 20 - 0.75
     score -= 3.0 * min(1.0, block.linked / max(1, len(block.text)))
     return score + (0.5 if block.text[-1] in ".!?:\"'”»。" else -0.25)
 
