@@ -105,7 +105,6 @@ def chunks_from_rows(
     dedupe: bool = False,
     chunk_size: int = DEFAULT_CHUNK,
     partitions: int | None = None,
-    materialize: bool = True,
 ) -> DataFrame:
     """Chunks of a table holding one row per item.
 
@@ -115,7 +114,7 @@ def chunks_from_rows(
     ``order`` must end with a column that identifies the row (such as a row
     id). Rows whose ``seq`` or item is null are the caller's to drop first.
 
-    With ``materialize`` (the default) the chunks are written once to the
+    The chunks are written once to the
     checkpoint folder (see :func:`stash`): every neighbor rule reads them
     several times, and this keeps the sort and shuffles from being redone.
     This runs a Spark job when called.
@@ -162,8 +161,7 @@ def chunks_from_rows(
         "_pid", "seq", "_lc", "_lstart", F.transform("_e", lambda x: x["item"]).alias("items"),
         "_segn",
     )
-    if materialize:
-        local = stash(local, "chunks")
+    local = stash(local, "chunks")
     segments = local.where(F.col("_lc") == 0).select("_pid", "seq", "_segn")
     spanning = (
         segments.groupBy("seq").agg(F.count(F.lit(1)).alias("_k")).where("_k > 1").select("seq")

@@ -111,29 +111,16 @@ def basket_sequence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence_profile_of(_baskets(spark, tables_dir))
 
 
-def distinct_neighbor_estimates(
-    chunks: DataFrame, rsd: float = 0.01, exact_below: int = 100
-) -> DataFrame:
+def distinct_neighbor_estimates(chunks: DataFrame, lg_config: int = 14) -> DataFrame:
     """``item, distinct_est``: distinct until-repeat neighbors per item.
 
-    HyperLogLog++ sketches are built per item in each task, so the shuffle
-    carries sketches rather than pairs. At a few distinct values a single
-    register collision is a large relative error, so items estimated below
-    ``exact_below`` are counted exactly; their pairs are few by definition.
+    One HyperLogLog sketch per item is built in each task, so the shuffle
+    carries sketches rather than pairs. A sketch of few values holds them all,
+    so small counts are nearly exact.
     """
-    rows = weighted_pairs(chunks, "until_repeat")
-    est = rows.groupBy("item").agg(F.approx_count_distinct("neighbor", rsd).alias("_est"))
-    small = est.where(F.col("_est") < int(exact_below)).select("item")
-    exact = (
-        rows.join(small, "item", "left_semi")
-        .select("item", "neighbor")
-        .distinct()
-        .groupBy("item")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "item", "left").select(
-        "item", F.coalesce("_exact", "_est").cast("double").alias("distinct_est")
-    )
+    sketch = F.hll_sketch_agg("neighbor", lg_config)
+    rows = weighted_pairs(chunks, "until_repeat").groupBy("item").agg(sketch.alias("_s"))
+    return rows.select("item", F.hll_sketch_estimate("_s").cast("double").alias("distinct_est"))
 
 
 def approx_distinct_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def top_k(freqs: DataFrame, k: int, value: str = "rel_freq") -> DataFrame:
 def window_pair_count(n, w: int):
     """Number of pairs ``i < j <= i + w`` in a sequence of length ``n``."""
     full = F.lit(w) * (n - F.lit(w)) + F.lit(w * (w - 1) // 2)
-    short = n * (n - 1) / 2
+    short = F.shiftright(n * (n - 1), 1)
     return F.when(n <= w, short).otherwise(full).cast("long")
 
 
@@ -95,8 +95,8 @@ def fanout_per_sequence(chunks: DataFrame, window: int = 3) -> DataFrame:
     )
     per = per.join(second, "seq", "left")
     n, h, s = F.col("n"), F.col("h"), F.col("s")
-    before = h * (n - 1) - h * (h - 1) / 2
-    halt = F.when(h.isNull(), n * (n - 1) / 2).otherwise(before + s - h - 1)
+    before = h * (n - 1) - F.shiftright(h * (h - 1), 1)
+    halt = F.when(h.isNull(), F.shiftright(n * (n - 1), 1)).otherwise(before + s - h - 1)
     return per.select(
         "seq",
         "n",

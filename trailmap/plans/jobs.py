@@ -260,6 +260,8 @@ def frequencies_by_method(
     """
     if int(reducers) < 1:
         raise ValueError("reducers must be at least 1")
+    for method in METHODS:  # before any work, so that no result is written if another can't be
+        refuse_existing(spark, os.path.join(output_root, method), mode)
     results = []
     for method in METHODS:
         out = os.path.join(output_root, method)

@@ -13,14 +13,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
 
     On a cluster this is shared storage named by the cluster's settings.
-    When the session has none (a local session), a fresh temporary folder is
-    created and set, so that later calls agree on it.
+    When a local session has none, a fresh temporary folder is created and
+    set, so that later calls agree on it. On a cluster, where executors don't
+    share such a folder, a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trailmap-ckpt-"))
     return sc.getCheckpointDir()
 

@@ -4,15 +4,13 @@ Every sink first clusters its rows by key (:func:`cluster_by_item`): at most
 ``num_files`` files, all rows of one key in one file, each file sorted.
 
 Modes follow Spark's writer: ``errorifexists`` (the default) refuses an
-existing folder before any work; ``overwrite`` replaces it. In
-``errorifexists`` mode the output is written to a hidden staging folder next
-to the target and renamed into place once complete, so a stopped run leaves
-no partial output under the target and a rerun starts clean.
+existing folder before any work; ``overwrite`` replaces it. A complete output
+holds ``_SUCCESS``; a stopped run leaves a folder without it, which a rerun in
+``overwrite`` mode replaces as a whole.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,26 +44,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def refuse_existing(spark: SparkSession, path: str, mode: str) -> None:
     """Raises ``FileExistsError`` when ``path`` exists and ``mode`` forbids it."""
     if mode in ERROR_MODES and path_exists(spark, path):
-        raise FileExistsError(f"output folder already exists: {path}")
+        unfinished = not path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+        hint = "; its writing was stopped, and mode='overwrite' replaces it" if unfinished else ""
+        raise FileExistsError(f"output folder already exists: {path}{hint}")
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Writes the single string column of ``lines`` as text files at ``path``."""
-    spark = lines.sparkSession
+    """Writes the single string column of ``lines`` as text files at ``path``.
+
+    Spark moves the files into place when all are complete and marks the
+    folder with ``_SUCCESS``. A run that was stopped leaves an unmarked folder,
+    which a rerun with ``mode="overwrite"`` replaces as a whole.
+    """
     if mode not in MODES:
         raise ValueError(f"unknown write mode {mode!r}; expected one of {MODES}")
-    if mode == "overwrite":
-        lines.write.mode("overwrite").text(path)
-        return
-    refuse_existing(spark, path, mode)
-    fs, target = fs_path(spark, path)
-    parent = target.getParent()
-    staging = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-        parent, f".{target.getName()}.staging-{uuid.uuid4().hex[:12]}"
-    )
-    lines.write.mode("errorifexists").text(staging.toString())
-    if not fs.rename(staging, target):
-        raise FileExistsError(f"could not move finished output into place: {path}")
+    refuse_existing(lines.sparkSession, path, mode)
+    lines.write.mode(mode).text(path)
 
 
 def cluster_by_item(
