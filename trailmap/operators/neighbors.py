@@ -55,6 +55,16 @@ def _until_next(items: Column, item: Column) -> Column:
     return F.when(cut > 0, F.slice(items, F.lit(1), (cut - 1).cast("int"))).otherwise(items)
 
 
+def items_after_first(items: str, item: Column) -> Column:
+    """Every other item after the first ``item`` of ``items``.
+
+    These are the until-repeat neighbors of all its occurrences together: each
+    later position belongs to exactly one of them, the last one before it.
+    """
+    later = F.slice(items, (F.array_position(items, item) + 1).cast("int"), F.size(items))
+    return F.array_remove(later, item)
+
+
 def _anchors(chunks: DataFrame, *extra: str) -> DataFrame:
     return chunks.select(
         "seq",
@@ -81,21 +91,30 @@ def sorted_occurrences(items: str | Column) -> Column:
     return F.array_sort(F.transform(arr, lambda x, i: F.struct(x.alias("t"), i.alias("i"))))
 
 
-def local_halt(srt: str) -> Column:
-    """Lowest index whose item occurs again later, from ``sorted_occurrences``.
+def recurrences(srt: Column) -> Column:
+    """``array<struct<i, j>>``: each index whose item occurs again, with the next index.
 
     Sorting puts each occurrence next to the item's following one, so this is
-    ``O(n log n)``. ``srt`` must name a column computed in an earlier
-    projection: it is read several times inside the lambdas, which keeps
-    Catalyst from inlining (and re-sorting) it per element.
+    ``O(n log n)``. ``srt`` (see :func:`sorted_occurrences`) must be a lambda's
+    variable or a column computed in an earlier projection: it is read several
+    times inside the lambdas, which keeps Catalyst from inlining (and
+    re-sorting) it per element.
     """
-    arr = F.col(srt)
     hits = F.filter(
-        F.sequence(F.lit(1), F.greatest(F.size(arr) - 1, F.lit(1))),
-        lambda k: F.try_element_at(arr, k)["t"] == F.try_element_at(arr, k + 1)["t"],
+        F.sequence(F.lit(1), F.greatest(F.size(srt) - 1, F.lit(1))),
+        lambda k: F.try_element_at(srt, k)["t"] == F.try_element_at(srt, k + 1)["t"],
+    )
+    return F.transform(
+        hits,
+        lambda k: F.struct(
+            F.try_element_at(srt, k)["i"].alias("i"), F.try_element_at(srt, k + 1)["i"].alias("j")
+        ),
     )
-    first = F.array_min(F.transform(hits, lambda k: F.try_element_at(arr, k)["i"]))
-    return F.when(F.size(arr) >= 2, first)
+
+
+def first_recurrence(srt: str) -> Column:
+    """``struct<i, j>``: the lowest index whose item occurs again, and where; else null."""
+    return F.array_min(recurrences(F.col(srt)))
 
 
 def halt_positions(chunks: DataFrame) -> DataFrame:
@@ -112,7 +131,7 @@ def _with_halt(chunks: DataFrame) -> DataFrame:
     single = (
         chunks.where(F.col("nchunks") == 1)
         .withColumn("_srt", sorted_occurrences("items"))
-        .withColumn("h", local_halt("_srt").cast("long"))
+        .withColumn("h", first_recurrence("_srt")["i"].cast("long"))
         .drop("_srt")
     )
     multi = chunks.where(F.col("nchunks") > 1)
@@ -258,7 +277,13 @@ def weighted_pairs(chunks: DataFrame, rule: str = "until_repeat", window: int =
         return _window_pairs(chunks, int(window)).select(*keys, one)
     halted = rule == "halt_on_repeat"
     base = _with_halt(chunks) if halted else chunks
-    inside = _until_repeat_in_chunk(base, halted).select(*keys, one)
+    if halted:
+        inside = _until_repeat_in_chunk(base, halted).select(*keys, one)
+    else:  # one anchor per distinct item of the chunk stands for all its occurrences
+        anchors = base.select("seq", "items", F.explode(F.array_distinct("items")).alias("item"))
+        inside = anchors.select(
+            "seq", "item", F.explode(items_after_first("items", F.col("item"))).alias("neighbor"), one
+        )
     return inside.unionByName(_until_repeat_cross_weighted(base, halted).select(*keys, "w"))
 
 

@@ -23,11 +23,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.operators.chunks import DEFAULT_CHUNK
-from trailmap.operators.neighbors import RULES, check_rule, neighbor_counts
+from trailmap.operators.lines import line_pair_counts
+from trailmap.operators.neighbors import RULES
 from trailmap.operators.stripes import frequency_stripes
 from trailmap.operators.counts import normalize
-from trailmap.plans.common import pair_frequencies_of, stripes_of
 from trailmap.plans.text import word_count_of
 from trailmap.session import checkpoint_root, scratch_path
 from trailmap.sinks.text import (
@@ -38,7 +37,7 @@ from trailmap.sinks.text import (
     write_pairs,
     write_stripes,
 )
-from trailmap.sources.tables import line_chunks, read_table
+from trailmap.sources.tables import line_sequences, read_table
 from trailmap.sources.textfiles import read_lines
 
 METHODS = {
@@ -60,26 +59,23 @@ def check_method(method: str, neighborhood: str | None = None) -> tuple[str, str
     return mode, rule
 
 
-def _chunks(df: DataFrame, col: str, mode: str, chunk_size: int) -> DataFrame:
-    return line_chunks(df, col, mode, chunk_size=chunk_size)
+def _counts(df: DataFrame, col: str, mode: str, rule: str, window: int = 3) -> DataFrame:
+    return line_pair_counts(line_sequences(df, col, mode), "tokens", rule, window)
 
 
-def pair_frequencies(df: DataFrame, col: str = "line", chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+def pair_frequencies(df: DataFrame, col: str = "line") -> DataFrame:
     """Until-repeat relative frequencies of whitespace-cut lines, as pair rows."""
-    return pair_frequencies_of(_chunks(df, col, "whitespace", chunk_size), "until_repeat")
+    return normalize(_counts(df, col, "whitespace", "until_repeat"))
 
 
-def stripe_frequencies(
-    df: DataFrame, col: str = "line", window: int = 3, chunk_size: int = DEFAULT_CHUNK
-) -> DataFrame:
+def stripe_frequencies(df: DataFrame, col: str = "line", window: int = 3) -> DataFrame:
     """Next-``window`` item distributions of space-cut lines, one map per item."""
-    check_rule("window", window)
-    return stripes_of(_chunks(df, col, "space", chunk_size), "window", window)
+    return frequency_stripes(_counts(df, col, "space", "window", window))
 
 
-def hybrid_frequencies(df: DataFrame, col: str = "line", chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+def hybrid_frequencies(df: DataFrame, col: str = "line") -> DataFrame:
     """Halt-on-repeat distributions of space-cut lines, one map per item."""
-    return stripes_of(_chunks(df, col, "space", chunk_size), "halt_on_repeat")
+    return frequency_stripes(_counts(df, col, "space", "halt_on_repeat"))
 
 
 def relative_frequencies(
@@ -89,7 +85,6 @@ def relative_frequencies(
     neighborhood: str | None = None,
     num_partitions: int | None = None,
     window: int = 3,
-    chunk_size: int = DEFAULT_CHUNK,
 ) -> DataFrame:
     """Pair rows of ``method``, optionally with another neighbor rule.
 
@@ -99,7 +94,7 @@ def relative_frequencies(
     mode, rule = check_method(method, neighborhood)
     if num_partitions is not None and int(num_partitions) < 1:
         raise ValueError("num_partitions must be at least 1")
-    freqs = pair_frequencies_of(_chunks(df, col, mode, chunk_size), rule, window)
+    freqs = normalize(_counts(df, col, mode, rule, window))
     if num_partitions is None:
         return freqs
     return cluster_by_item(freqs, int(num_partitions))
@@ -225,6 +220,7 @@ def run_method(
     output_path: str,
     mode: str = "errorifexists",
     neighborhood: str | None = None,
+    window: int = 3,
 ) -> DataFrame:
     """The entry point: runs ``method`` over a folder of basket text files.
 
@@ -237,8 +233,7 @@ def run_method(
     if int(reducers) < 1:
         raise ValueError("reducers must be at least 1")
     refuse_existing(spark, output_path, mode)
-    chunks = line_chunks(read_lines(spark, input_path), "line", tok)
-    counts = _checkpointed(neighbor_counts(chunks, rule, 3))
+    counts = _checkpointed(_counts(read_lines(spark, input_path), "line", tok, rule, window))
     freqs = normalize(counts)
     if method == "PairCoocur":
         write_pairs(freqs, output_path, reducers, mode)

@@ -19,12 +19,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.operators.neighbors import neighbor_counts
+from trailmap.operators.lines import line_pair_counts
 from trailmap.operators.stripes import count_stripes, merge_stripes as merge
 from trailmap.operators.stripes import normalize_stripes as normalize, stripe_entries
 from trailmap.session import scratch_path
 from trailmap.sinks.text import fs_path
-from trailmap.sources.tables import line_chunks, read_table
+from trailmap.sources.tables import line_sequences, read_table
 
 
 def merge_stripes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def normalize_stripes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_counts(lines: DataFrame, col: str = "line", window: int = 3) -> DataFrame:
     """``item, neighbor, cnt``: window counts of space-cut lines."""
-    return neighbor_counts(line_chunks(lines, col, "space"), "window", window)
+    return line_pair_counts(line_sequences(lines, col, "space"), "tokens", "window", window)
 
 
 def merged_with_batch(stored: DataFrame, lines: DataFrame, entries: str = "entries") -> DataFrame:

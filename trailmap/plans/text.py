@@ -2,8 +2,7 @@
 
 Text values are cut at LF, CRLF and CR into lines and each line is a word
 sequence (``words`` tokenizer); no pair crosses a line break. Words compare
-exactly: case, punctuation and Unicode form matter. Every line counts whole,
-however long: a long line is spread over several chunks.
+exactly: case, punctuation and Unicode form matter. Every line counts whole.
 """
 
 from __future__ import annotations
@@ -12,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmap.functions.tokenize import tokens as tokens_of
-from trailmap.functions.tokenize import words
-from trailmap.plans.common import fanout_per_sequence, pair_frequencies_of, stripes_of, top_k
+from trailmap.functions.tokenize import split_lines, words
+from trailmap.operators.counts import normalize
+from trailmap.operators.lines import line_fanout, line_pair_counts
+from trailmap.operators.neighbors import sorted_occurrences
+from trailmap.operators.stripes import frequency_stripes
+from trailmap.plans.common import top_k
 from trailmap.session import scratch_path
 from trailmap.sinks.text import write_counts as write_count_lines
-from trailmap.sources.tables import read_table, text_chunks
+from trailmap.sources.tables import read_table, text_sequences
 
 
 def word_count_of(df: DataFrame, col: str = "line") -> DataFrame:
@@ -30,7 +33,7 @@ def word_count_of(df: DataFrame, col: str = "line") -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return text_chunks(read_table(spark, tables_dir, "text_lines"), "line_id", "line")
+    return text_sequences(read_table(spark, tables_dir, "text_lines"), "line")
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,22 +48,22 @@ def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_pair_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each later word among those following a word before it recurs in its line."""
-    return pair_frequencies_of(_lines(spark, tables_dir), "until_repeat")
+    return normalize(line_pair_counts(_lines(spark, tables_dir), "tokens", "until_repeat"))
 
 
 def text_window_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each word among the next three words after a word, as pair rows."""
-    return pair_frequencies_of(_lines(spark, tables_dir), "window", 3)
+    return normalize(line_pair_counts(_lines(spark, tables_dir), "tokens", "window", 3))
 
 
 def next_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bigram conditional frequencies within lines."""
-    return pair_frequencies_of(_lines(spark, tables_dir), "window", 1)
+    return normalize(line_pair_counts(_lines(spark, tables_dir), "tokens", "window", 1))
 
 
 def text_hybrid_stripes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Following-word distributions, each line cut after its first recurring word."""
-    return stripes_of(_lines(spark, tables_dir), "halt_on_repeat")
+    return frequency_stripes(line_pair_counts(_lines(spark, tables_dir), "tokens", "halt_on_repeat"))
 
 
 def next_word_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -70,29 +73,26 @@ def next_word_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFra
 
 def document_window_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each word among the next three words, over lines of documents."""
-    chunks = text_chunks(read_table(spark, tables_dir, "documents"), "doc_id", "text")
-    return pair_frequencies_of(chunks, "window", 3)
+    lines = text_sequences(read_table(spark, tables_dir, "documents"), "text")
+    return normalize(line_pair_counts(lines, "tokens", "window", 3))
 
 
 def line_fanout_of(df: DataFrame, key: str = "line_id", text: str = "line") -> DataFrame:
     """Per non-null text value: tokens and co-occurrences per neighbor rule.
 
-    Counts are summed over the value's lines; blank values give zeros.
+    Counts are summed over the value's lines; blank values give zeros. All of
+    it is worked out within the row, so nothing is shuffled.
     """
-    per = fanout_per_sequence(text_chunks(df, key, text), 3)
-    sums = per.groupBy(F.col(f"seq.{key}").alias(key)).agg(
-        F.sum("n").alias("tokens"),
-        F.sum("until_repeat").alias("until_repeat"),
-        F.sum("window3").alias("window3"),
-        F.sum("halt_on_repeat").alias("halt_on_repeat"),
+    ordered = F.transform(split_lines(text), lambda line: sorted_occurrences(words(line)))
+    per_line = F.transform(ordered, lambda srt: line_fanout(srt))
+    names = ("tokens", "until_repeat", "window", "halt_on_repeat")
+    zero = F.struct(*[F.lit(0).cast("long").alias(c) for c in names])
+    total = F.aggregate(
+        per_line, zero, lambda a, b: F.struct(*[(a[c] + b[c]).alias(c) for c in names])
     )
-    ids = df.where(F.col(text).isNotNull()).select(key)
-    return ids.join(sums, key, "left").select(
-        key,
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            for c in ("tokens", "until_repeat", "window3", "halt_on_repeat")
-        ],
+    sums = df.where(F.col(text).isNotNull()).select(key, total.alias("_s"))
+    return sums.select(
+        key, "_s.tokens", "_s.until_repeat", F.col("_s.window").alias("window3"), "_s.halt_on_repeat"
     )
 
 

@@ -1,8 +1,9 @@
 """Sequence sources: from stored tables to chunked sequences.
 
 Each builder states how a table becomes sequences: which rows count, which
-key groups them, how items are ordered and what the item is. All of them
-return chunks (see :mod:`trailmap.operators.chunks`).
+key groups them, how items are ordered and what the item is. Tables with one
+item a row give chunks (see :mod:`trailmap.operators.chunks`), text columns one
+token array a line (see :mod:`trailmap.operators.lines`).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmap.functions.tokenize import split_lines, tokens, words
-from trailmap.operators.chunks import DEFAULT_CHUNK, chunks_from_arrays, chunks_from_rows
+from trailmap.operators.chunks import DEFAULT_CHUNK, chunks_from_rows
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,43 +81,18 @@ def event_chunks(events: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFram
     )
 
 
-def text_lines_of(df: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, sub, line``: each non-null text value cut at LF, CRLF and CR."""
-    return df.where(F.col(text).isNotNull()).select(
-        key, F.posexplode(split_lines(text)).alias("sub", "line")
-    )
-
+def text_sequences(df: DataFrame, text: str) -> DataFrame:
+    """``tokens``: the words of each line of a text column.
 
-def text_chunks(
-    df: DataFrame, key: str, text: str, chunk_size: int = DEFAULT_CHUNK
-) -> DataFrame:
-    """Lines of text values as word sequences; no pair crosses a line break.
-
-    The sequence key is ``struct(key, sub)``, ``sub`` being the line's index
-    within its value. A long line is split over several chunks.
+    Text values are cut at LF, CRLF and CR; no pair crosses a line break.
     """
-    lines = text_lines_of(df, key, text)
-    return chunks_from_arrays(
-        lines.select(F.struct(key, "sub").alias("seq"), words("line").alias("tokens")),
-        "seq",
-        "tokens",
-        chunk_size=chunk_size,
-    )
+    lines = df.where(F.col(text).isNotNull()).select(F.explode(split_lines(text)).alias("line"))
+    return lines.select(words("line").alias("tokens"))
 
 
-def line_chunks(
-    df: DataFrame, line: str, mode: str, key: str | None = None, chunk_size: int = DEFAULT_CHUNK
-) -> DataFrame:
-    """Each row's ``line`` as one sequence, tokenized with ``mode``.
+def line_sequences(df: DataFrame, line: str, mode: str) -> DataFrame:
+    """``tokens``: each row's ``line`` as one sequence, tokenized with ``mode``.
 
-    ``key`` names an identifying column; without one, rows are numbered.
     Repeated lines are separate sequences and count every time.
     """
-    base = df.where(F.col(line).isNotNull())
-    seq = F.col(key) if key else F.monotonically_increasing_id()
-    return chunks_from_arrays(
-        base.select(seq.alias("seq"), tokens(line, mode).alias("tokens")),
-        "seq",
-        "tokens",
-        chunk_size=chunk_size,
-    )
+    return df.where(F.col(line).isNotNull()).select(tokens(line, mode).alias("tokens"))
