@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trailmap.operators.chunks import DEFAULT_CHUNK, sequences_from_chunks
 from trailmap.operators.counts import marginals as marginals_of_chunks
-from trailmap.operators.neighbors import neighbor_counts, neighbors, weighted_pairs
+from trailmap.operators.neighbors import neighbor_counts, weighted_pairs
 from trailmap.plans.common import (
     fanout_per_sequence,
     item_stats,
@@ -162,26 +162,27 @@ def hit_rate_of(
     """
     rows = basket_rows.where(F.col("item_code").isNotNull() & F.col("basket_id").isNotNull())
     cut = F.lit(cutoff).cast(rows.schema["sold_at"].dataType)
-    times = rows.groupBy("basket_id").agg(F.min("sold_at").alias("_t"))
-    train_ids = times.where(F.col("_t") < cut).select("basket_id")
-    test_ids = times.where(F.col("_t") >= cut).select("basket_id")
-    train = basket_chunks(rows.join(train_ids, "basket_id", "left_semi"), chunk_size)
-    test = basket_chunks(rows.join(test_ids, "basket_id", "left_semi"), chunk_size)
-    counts = neighbor_counts(train, "until_repeat")
-    best = top_k(counts.withColumn("rel_freq", F.col("cnt").cast("double")), k).select(
-        "item", "neighbor", F.lit(True).alias("_hit")
-    )
-    covered = counts.select("item").distinct().withColumn("_cov", F.lit(True))
-    cases = (
-        neighbors(test, "window", 1)
-        .select("item", "neighbor")
-        .join(covered, "item", "left")
-        .join(best, ["item", "neighbor"], "left")
+    late = rows.groupBy("basket_id").agg((F.min("sold_at") >= cut).alias("late"))
+    # The period is part of the basket's key, so one chunk table serves both.
+    keyed = rows.join(late, "basket_id").withColumn("basket_id", F.struct("late", "basket_id"))
+    chunks = basket_chunks(keyed, chunk_size)
+    counts = neighbor_counts(chunks.where(~F.col("seq.late")), "until_repeat")
+    suggested = (
+        top_k(counts.withColumn("rel_freq", F.col("cnt").cast("double")), k)
+        .groupBy("item")
+        .agg(F.collect_list("neighbor").alias("_best"))
     )
+    # Equal cases are counted before they meet the suggestions, one row an item.
+    cases = neighbor_counts(chunks.where("seq.late"), "window", 1).join(suggested, "item", "left")
+    known = F.col("_best").isNotNull()
+
+    def cases_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("cnt"))), F.lit(0)).cast("long")
+
     agg = cases.agg(
-        F.count(F.when(F.col("_cov"), 1)).cast("long").alias("cases"),
-        F.count(F.when(F.col("_cov") & F.col("_hit"), 1)).cast("long").alias("hits"),
-        F.count(F.when(F.col("_cov").isNull(), 1)).cast("long").alias("uncovered"),
+        cases_where(known).alias("cases"),
+        cases_where(F.array_contains("_best", F.col("neighbor"))).alias("hits"),
+        cases_where(~known).alias("uncovered"),
     )
     return agg.select(
         "cases",
