@@ -1,9 +1,11 @@
 """Physical plans: no Python workers, no cartesian products, pruned scans."""
 
 import os
+import re
 
 import pytest
 
+from trailmap.operators import chunks
 from trailmap.plans import baskets, clicks, jobs, text
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
@@ -33,10 +35,14 @@ def test_no_python_or_cartesian(spark, data_dir, query):
         assert word not in plan
 
 
-def test_scan_reads_only_needed_columns(spark, data_dir):
-    plan = _plan(clicks.click_pair_frequencies(spark, os.path.join(data_dir, "sf0.001")))
-    assert "url" not in plan and "received_at" not in plan
-    plan = _plan(text.word_count(spark, os.path.join(data_dir, "sf0.001")))
+def test_scan_reads_only_needed_columns(spark, data_dir, monkeypatch):
+    tables = os.path.join(data_dir, "sf0.001")
+    # Without the stored chunks in between, the plan shows the scans of the table itself.
+    monkeypatch.setattr(chunks, "stash", lambda df, name: df)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", _plan(clicks.click_pair_frequencies(spark, tables)))
+    read = {column.split("#")[0] for scan in scans for column in scan.split(",")}
+    assert read == {"visitor_id", "viewed_at", "view_id", "page_type"}
+    plan = _plan(text.word_count(spark, tables))
     assert "ReadSchema: struct<line:string>" in plan
 
 
