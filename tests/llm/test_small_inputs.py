@@ -135,6 +135,15 @@ def test_classifiers_on_held_out_texts(spark):
         assert score(docs.limit(0), known).count() == 0
 
 
+def test_toxic_words_of_a_rare_language(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, 20) + (" grunk" if i % 10 == 0 else "") for i in range(4000)]  # a made-up insult
+    texts += [prose(rng, 20, "lumo liru mola rilo".split()) + (" bograk" if i % 10 == 0 else "") for i in range(70)]  # another
+    known = spark.createDataFrame([(i, int("grunk" in t or "bograk" in t)) for i, t in enumerate(texts)], "doc_id long, toxic int")
+    rows = toxicity.score_toxicity(docs_of(spark, texts), known).where("doc_id >= 4000").collect()
+    assert all(r.predicted == ("bograk" in texts[r.doc_id]) for r in rows) and len(rows) == 70
+
+
 def test_block_index_finds_the_same_neighbors_as_a_full_comparison():
     import numpy as np
     import pyarrow as pa

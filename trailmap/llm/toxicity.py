@@ -15,12 +15,10 @@ from trailmap.llm.wordhash import text_blocks, word_hashes, word_spans
 from trailmap.sources.tables import read_table
 
 EXAMPLES = 8000
-#: Words whose presence tells the labels apart: most at once, least certainty in standard errors, least correlation.
-TERMS = 400
+#: Least certainty, in standard errors, that a word is more frequent in toxic texts. It doesn't depend on how
+#: many texts hold the word, so those of a rare language count as well.
 LEAST_Z = 5.0
-LEAST_CORRELATION = 0.14
 NEIGHBORS = 15
-BLOCK = 64
 #: Weight of the examples' overall share of toxic texts among the votes.
 PRIOR_WEIGHT = 0.2
 LEAST_SCORE = 0.5
@@ -49,39 +47,34 @@ def _counts(column: pa.Array, terms: np.ndarray | None = None) -> tuple[np.ndarr
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
-def telling_terms(column: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Hashes of the words found in clearly more toxic than other examples, sorted."""
+def telling_terms(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words found in clearly more toxic than other examples, sorted, and the log of each one's odds ratio."""
     row, word, _ = _counts(column)
     words, place = np.unique(word, return_inverse=True)
     ones, zeros = toxic.sum(), (1 - toxic).sum()
     if not ones or not zeros:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0)
     with_toxic = np.bincount(place, weights=toxic[row], minlength=len(words))
     with_any = np.bincount(place, minlength=len(words))
     share = with_any / len(toxic)
     gap = with_toxic / ones - (with_any - with_toxic) / zeros
     z = gap / np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / ones + 1 / zeros))
-    best = np.argsort(-z, kind="stable")[:TERMS]
-    return np.sort(words[best[(z[best] >= max(LEAST_Z, LEAST_CORRELATION * len(toxic) ** 0.5)) & (with_toxic[best] >= 3)]])
+    telling = (z >= LEAST_Z) & (with_toxic >= 3)
+    with_toxic, with_any = with_toxic[telling], with_any[telling]
+    return words[telling], np.log((with_toxic + 0.5) / (with_any - with_toxic + 0.5) * zeros / ones)
 
 
 class ExampleIndex:
-    """Examples' TF-IDF vectors by term, in blocks that know their largest weight of each term."""
+    """Examples' TF-IDF vectors, as a list of examples and weights for each term."""
 
     def __init__(self, terms: np.ndarray, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, column: pa.Array):
         self.terms, self.idf, self.prior = terms, idf, float(toxic.mean()) if len(toxic) else 0.0
         row, term, weight = self._vectors(column)
         used, place = np.unique(row, return_inverse=True)
         self.ids, self.toxic = ids[used], toxic[used]
-        self.blocks = -(-len(used) // BLOCK)
         order = np.lexsort((place, term))
         self.example, self.weight = place[order], weight[order]
-        cells = np.arange(len(terms) * self.blocks + 1)
-        cell = term[order] * self.blocks + self.example // BLOCK
-        self.starts = np.searchsorted(cell, cells)
-        self.highest = np.zeros(len(cells) - 1)
-        np.maximum.at(self.highest, cell, self.weight)
-        self.highest = self.highest.reshape(len(terms), self.blocks)
+        self.starts = np.searchsorted(term[order], np.arange(len(terms) + 1))
 
     def _vectors(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         row, term, count = _counts(column, self.terms)
@@ -91,22 +84,17 @@ class ExampleIndex:
         return row, term, weight / norm[row]
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples of largest cosine, all compared exactly that can be among them; ties by id."""
-        bound = weights @ self.highest[terms]
-        found, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(found) == NEIGHBORS and bound[block] < cosine[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                cell = term * self.blocks + block
-                at = slice(self.starts[cell], self.starts[cell + 1])
-                scores[self.example[at] - block * BLOCK] += weight * self.weight[at]
-            hit = np.flatnonzero(scores)
-            found, cosine = np.r_[found, hit + block * BLOCK], np.r_[cosine, scores[hit]]
-            best = np.lexsort((found, -np.round(cosine, 12)))[:NEIGHBORS]
-            found, cosine = found[best], cosine[best]
-        return found, cosine
+        """The examples of largest cosine among all that share a term; ties by id."""
+        held = [slice(self.starts[term], self.starts[term + 1]) for term in terms]
+        parts = np.concatenate([weight * self.weight[at] for weight, at in zip(weights, held)])
+        scores = np.bincount(np.concatenate([self.example[at] for at in held]), weights=parts)
+        found = np.flatnonzero(scores)
+        cosine = np.round(scores[found], 12)
+        if len(found) > NEIGHBORS:
+            near = cosine >= np.partition(cosine, -NEIGHBORS)[-NEIGHBORS]
+            found, cosine = found[near], cosine[near]
+        found = found[np.lexsort((found, -cosine))[:NEIGHBORS]]
+        return found, scores[found]
 
     def judge(self, column: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         """Score and nearest examples of each text; texts without any telling word get a score near 0."""
@@ -141,11 +129,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     About ``most_examples`` labelled texts that aren't held out serve as
     examples. Words found in clearly more of the toxic ones are the terms of a
-    TF-IDF space, whose document frequencies are counted over all documents. A
-    text's score is the vote of its 15 nearest examples, weighted by squared
-    cosine and drawn towards the share of toxic examples; ``nearest`` names
-    them. Blocks of examples that can't reach the 15th place are skipped, so
-    the neighbors are exact.
+    TF-IDF space, whose document frequencies are counted over all documents; a
+    word weighs less if harmless examples hold it too. A text's score is the
+    vote of its 15 nearest examples, weighted by squared cosine and drawn
+    towards the share of toxic examples; ``nearest`` names them. All
+    examples that share a word with the text are compared, so the neighbors are
+    exact.
 
     A text without any such word, null and empty texts among them, gets a score
     near 0 and no neighbors, as do all texts if the examples have one label
@@ -154,13 +143,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     found = examples(docs, labels, label, most_examples, id_column, text_column)
     column = pa.array([text for _, text, _ in found], pa.large_string())
     ids, toxic = np.array([x[0] for x in found], np.int64), np.array([x[2] for x in found], float)
-    terms = telling_terms(column, toxic)
+    terms, odds = telling_terms(column, toxic)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     counted = texts.select("text").mapInArrow(partial(_term_counts, terms=terms), "term long, n long")
     seen = np.zeros(len(terms))
     for term, n in counted.groupBy("term").agg(F.sum("n")).collect() if len(terms) else []:  # a row for each term
         seen[term] = n
-    index = ExampleIndex(terms, np.log((docs.count() + 1) / (seen + 1)) + 1, ids, toxic, column)
+    index = ExampleIndex(terms, odds * (np.log((docs.count() + 1) / (seen + 1)) + 1), ids, toxic, column)
     scored = texts.mapInArrow(partial(_score, index=index), "id long, score double, nearest array<long>")
     return scored.select(
         F.col("id").alias(id_column),
