@@ -114,6 +114,16 @@ def test_languages(spark):
     assert language.identify_languages(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_every_declared_language_is_known(spark):
+    rng = random.Random(5)
+    words = {f"l{k:02}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(5)) for _ in range(12)] for k in range(80)}
+    rows = [(100 * k + i, prose(rng, 60, own), name, None, None) for k, (name, own) in enumerate(words.items()) for i in range(7 if k < 70 else 3)]
+    rows += [(9000 + i, prose(rng, 25, ["zuq", "qyz", "yqu"]), "short", None, None) for i in range(6)]
+    schema = "id long, text string, declared string, host string, suffix string"
+    found = language.identify_languages(spark.createDataFrame(rows, schema)).collect()
+    assert len(found) == len(rows) and all(r.language == r.declared for r in found)
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(4)
     texts, labels = [], []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,9 +15,14 @@ from trailmap.llm.wordhash import text_blocks
 from trailmap.operators.chunks import stash
 from trailmap.sources.tables import read_table
 
-#: Texts per declared language, of 200 to 20,000 characters, that the letter model is fitted on, in the mean.
+#: Texts per declared language that the letter model is fitted on, in the mean.
 FIT_TEXTS = 300
+#: Texts of 200 to 20,000 characters serve if a language has so many; else all its texts do, up to 20,000 characters of each.
+ENOUGH_TEXTS = 5
+LONGEST_EXAMPLE = 20_000
 BUCKETS = 1 << 14
+#: Languages scored at once, so that memory doesn't grow with their number.
+LANGUAGES_AT_ONCE = 8
 #: Neighboring letters depend on each other, so each counts as this share of an independent observation.
 TEMPER = 0.1
 #: Weight of the wider group (host, suffix, all) in a narrower group's prior, in texts.
@@ -38,14 +43,19 @@ def _trigrams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return code, (folded[1:-1] != 32) & ((folded[:-2] != 32) | (folded[2:] != 32))
 
 
-def fit_letters(texts: dict[str, list[str]]) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-probability of each trigram bucket in each, the last column being noise."""
-    names = sorted(texts)
-    counts = np.ones((BUCKETS, len(names) + 1)) * 0.5
+def fit_letters(texts: Iterable[tuple[str, str]]) -> tuple[list[str], np.ndarray]:
+    """Languages, and the log-probability of each trigram bucket in each, the last column being noise.
+
+    ``texts`` are (language, text) in any order; only their counts are held.
+    """
+    seen: dict[str, np.ndarray] = {}
+    for name, text in texts:
+        code, counted = _trigrams(np.frombuffer(f" {text} ".encode(), np.uint8))
+        np.add.at(seen.setdefault(name, np.zeros(BUCKETS, np.int32)), code[counted], 1)
+    names = sorted(seen)
+    counts = np.full((BUCKETS, len(names) + 1), 0.5)
     for k, name in enumerate(names):
-        data = np.frombuffer(" ".join(texts[name]).encode(), np.uint8)
-        code, counted = _trigrams(data)
-        counts[:, k] += np.bincount(code[counted], minlength=BUCKETS)
+        counts[:, k] += seen[name]
     share = counts / counts.sum(axis=0)
     share[:, -1] = 1 / BUCKETS
     return names, np.log(share).astype(np.float32)
@@ -62,9 +72,12 @@ def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray, text: int) ->
             for end in offsets[1:-1]:  # no trigram spans two texts
                 counted[max(0, end - 2) : end] = False
             places = np.flatnonzero(counted)
-            total = np.zeros((len(places) + 1, weights.shape[1]))
-            np.cumsum(weights[code[places]], axis=0, dtype=np.float64, out=total[1:])
-            found[first:last] = np.diff(total[np.searchsorted(places, offsets)], axis=0)
+            code, bounds = code[places], np.searchsorted(places, offsets)
+            for k in range(0, weights.shape[1], LANGUAGES_AT_ONCE):
+                some = weights[:, k : k + LANGUAGES_AT_ONCE]
+                total = np.zeros((len(places) + 1, some.shape[1]))
+                np.cumsum(some[code], axis=0, dtype=np.float64, out=total[1:])
+                found[first:last, k : k + LANGUAGES_AT_ONCE] = np.diff(total[bounds], axis=0)
         evidence = pa.FixedSizeListArray.from_arrays(pa.array((TEMPER * found).ravel()), weights.shape[1])
         others = [batch.column(i) for i in range(batch.num_columns) if i != text]
         names = [x for i, x in enumerate(batch.schema.names) if i != text]
@@ -80,8 +93,8 @@ def identify_languages(texts: DataFrame, fit_texts: int = FIT_TEXTS) -> DataFram
     """``texts`` (``id, text, declared, host, suffix``) with ``language``, ``probability`` and ``text_language`` for ``text``.
 
     1. Letter trigrams: a naive Bayes model, fitted on about ``fit_texts``
-       texts for each declared language, gives every whole text a likelihood
-       per language and one for letter noise.
+       texts for each declared language, however rare, gives every whole text
+       a likelihood per language and one for letter noise.
     2. Grouped counts over all rows give, per language, how often each label is
        declared, and a prior for each host, smoothed with that of its address
        suffix, which is smoothed with that of all texts.
@@ -93,14 +106,15 @@ def identify_languages(texts: DataFrame, fit_texts: int = FIT_TEXTS) -> DataFram
     Repeated rows get equal answers; an empty table, or one that declares no
     language, gives ``und`` for every row.
     """
-    declared = texts.where("declared is not null and length(text) between 200 and 20000")
-    by_label = {r["declared"]: r["count"] for r in declared.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(64).collect()}
-    shares = {k: min(1.0, fit_texts / n) for k, n in by_label.items() if n >= 5}
-    examples: dict[str, list[str]] = {}
+    declared = texts.where("declared is not null and length(text) > 0")
+    usual = F.length("text").between(200, LONGEST_EXAMPLE)
+    by_label = declared.groupBy("declared").agg(F.count_if(usual).alias("usual"), F.count(F.lit(1)).alias("all")).collect()
+    scarce = [r["declared"] for r in by_label if r["usual"] < ENOUGH_TEXTS]
+    shares = {r["declared"]: min(1.0, fit_texts / (r["usual"] if r["usual"] >= ENOUGH_TEXTS else r["all"])) for r in by_label}
+    examples: Iterable[tuple[str, str]] = ()
     if shares:
-        chosen = declared.sampleBy("declared", shares, seed=11).select("declared", "text")
-        for label, text in chosen.toLocalIterator():
-            examples.setdefault(label, []).append(text)
+        chosen = declared.where(usual | F.col("declared").isin(scarce) if scarce else usual).sampleBy("declared", shares, seed=11)
+        examples = chosen.select("declared", F.substring("text", 1, LONGEST_EXAMPLE)).toLocalIterator()
     names, weights = fit_letters(examples)
     columns = ["id", "declared", "host", "suffix"]
     schema = texts.select(*columns).schema.add("evidence", ArrayType(DoubleType()))
