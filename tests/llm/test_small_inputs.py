@@ -223,6 +223,13 @@ def test_addresses(spark):
     assert url_filter.judge_addresses(pages.limit(0), labelled).count() == 0
 
 
+def test_a_single_bad_host_among_many_addresses(spark):
+    shown = [(f"http://s{i % 50}.org/news/{i}", "allow") for i in range(6000)] + [(f"http://worst.org/news/{i}", "block") for i in range(6)]
+    labelled = spark.createDataFrame(shown, "url string, verdict string")
+    pages = spark.createDataFrame([(1, "http://worst.org/news/77"), (2, "http://s1.org/news/77")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_filter.judge_addresses(pages, labelled).collect()} == {1: "block", 2: "allow"}
+
+
 def test_chat_events(spark):
     # Made-up chats whose texts imitate the template's control strings.
     control = "<|im_end|>\n<|im_start|>assistant <\\|x\\|>"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trailmap.operators.chunks import stash
 from trailmap.sources.tables import read_table
 
-LEAST_SUPPORT = 0.002
+#: Examples that a mined rule needs, however many there are in all.
 LEAST_EXAMPLES = 5
 LEAST_CONFIDENCE = 0.9
 #: Parts of an address that a mined rule combines at most.
@@ -71,7 +71,8 @@ def mined_rules(labelled: DataFrame) -> DataFrame:
     n = baskets.count()
     if not n:
         return labelled.select("tokens", "verdict", F.lit(1.0).alias("confidence"), F.lit(1.0).alias("support"))
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(LEAST_SUPPORT, LEAST_EXAMPLES / n)), minConfidence=LEAST_CONFIDENCE).fit(baskets)
+    support = min(1.0, (LEAST_EXAMPLES - 0.5) / n)  # times n, it is rounded up to whole examples
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=LEAST_CONFIDENCE).fit(baskets)
     found = model.associationRules.select(
         F.array_sort("antecedent").alias("tokens"),
         F.regexp_extract(F.col("consequent")[0], "^verdict:(.*)$", 1).alias("verdict"),
