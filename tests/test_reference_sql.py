@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, same_rows
-from trailmap.plans import baskets, clicks, jobs, orders, text
+from trailmap.plans import baskets, clicks, jobs, orders, suggestions, text
 from trailmap.plans import reference_sql as sql
 
 CASES = {
@@ -16,6 +16,8 @@ CASES = {
     "basket_pairs": (baskets.basket_pair_frequencies, sql.BASKET_PAIR_FREQUENCIES),
     "next_item_top_k": (baskets.next_item_top_k, sql.NEXT_ITEM_TOP_K),
     "next_item_hit_rate": (baskets.next_item_hit_rate, sql.NEXT_ITEM_HIT_RATE),
+    "share_drift": (baskets.basket_share_drift, sql.BASKET_SHARE_DRIFT),
+    "visitor_suggestions": (suggestions.visitor_suggestions, sql.VISITOR_SUGGESTIONS),
     "pair_counts": (baskets.pair_counts, sql.BASKET_PAIR_COUNTS),
     "marginals": (baskets.marginals, sql.BASKET_MARGINALS),
     "anchor_fanout": (baskets.anchor_fanout, sql.BASKET_ANCHOR_FANOUT),
@@ -24,6 +26,7 @@ CASES = {
     "cluster_by_item": (baskets.cluster_by_item, sql.CLUSTER_BY_ITEM),
     "click_pairs": (clicks.click_pair_frequencies, sql.CLICK_PAIR_FREQUENCIES),
     "page_transitions": (clicks.page_transition_frequencies, sql.PAGE_TRANSITION_FREQUENCIES),
+    "visitor_paths": (clicks.unusual_visitor_paths, sql.UNUSUAL_VISITOR_PATHS),
     "product_views": (clicks.product_view_frequencies, sql.PRODUCT_VIEW_FREQUENCIES),
     "listing_until_repeat": (clicks.neighbors_until_repeat, sql.NEIGHBORS_UNTIL_REPEAT),
     "listing_window": (clicks.neighbors_window, sql.NEIGHBORS_WINDOW),
@@ -31,6 +34,7 @@ CASES = {
     "click_profile": (clicks.click_history_profile, sql.CLICK_HISTORY_PROFILE),
     "word_count": (text.word_count, sql.WORD_COUNT),
     "document_word_count": (text.document_word_count, sql.DOCUMENT_WORD_COUNT),
+    "document_keywords": (text.document_keywords, sql.DOCUMENT_KEYWORDS),
     "text_pairs": (text.text_pair_frequencies, sql.TEXT_PAIR_FREQUENCIES),
     "text_window": (text.text_window_pairs, sql.TEXT_WINDOW_PAIRS),
     "next_word": (text.next_word_frequencies, sql.NEXT_WORD_FREQUENCIES),

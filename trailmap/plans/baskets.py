@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.operators.chunks import DEFAULT_CHUNK, sequences_from_chunks
+from trailmap.operators.chunks import DEFAULT_CHUNK, sequences_from_chunks, stash
 from trailmap.operators.counts import marginals as marginals_of_chunks
 from trailmap.operators.neighbors import neighbor_counts, weighted_pairs
 from trailmap.plans.common import (
@@ -148,6 +148,16 @@ def approx_frequent_pairs(
     return frequent_pairs_of(counts, share)
 
 
+def _chunks_by_period(basket_rows: DataFrame, cutoff: str, chunk_size: int) -> DataFrame:
+    """Basket chunks with ``seq.late``: whether the basket's least ``sold_at`` is at or after ``cutoff``."""
+    rows = basket_rows.where(F.col("item_code").isNotNull() & F.col("basket_id").isNotNull())
+    cut = F.lit(cutoff).cast(rows.schema["sold_at"].dataType)
+    late = rows.groupBy("basket_id").agg((F.min("sold_at") >= cut).alias("late"))
+    # The period is part of the basket's key, so one chunk table serves both.
+    keyed = rows.join(late, "basket_id").withColumn("basket_id", F.struct("late", "basket_id"))
+    return basket_chunks(keyed, chunk_size)
+
+
 def hit_rate_of(
     basket_rows: DataFrame, cutoff: str = "2026-06-01 00:00:00", k: int = 5,
     chunk_size: int = DEFAULT_CHUNK,
@@ -160,12 +170,7 @@ def hit_rate_of(
     (else it is uncovered), and a hit when the second item is among the
     first item's ``k`` most frequent until-repeat neighbors in training.
     """
-    rows = basket_rows.where(F.col("item_code").isNotNull() & F.col("basket_id").isNotNull())
-    cut = F.lit(cutoff).cast(rows.schema["sold_at"].dataType)
-    late = rows.groupBy("basket_id").agg((F.min("sold_at") >= cut).alias("late"))
-    # The period is part of the basket's key, so one chunk table serves both.
-    keyed = rows.join(late, "basket_id").withColumn("basket_id", F.struct("late", "basket_id"))
-    chunks = basket_chunks(keyed, chunk_size)
+    chunks = _chunks_by_period(basket_rows, cutoff, chunk_size)
     counts = neighbor_counts(chunks.where(~F.col("seq.late")), "until_repeat")
     suggested = (
         top_k(counts.withColumn("rel_freq", F.col("cnt").cast("double")), k)
@@ -197,6 +202,34 @@ def next_item_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hit_rate_of(read_table(spark, tables_dir, "basket_rows"))
 
 
+def share_drift_of(
+    basket_rows: DataFrame, cutoff: str = "2026-04-01 00:00:00", chunk_size: int = DEFAULT_CHUNK
+) -> DataFrame:
+    """``item, total_before, total_after, distance``: how far each item's followers moved at ``cutoff``.
+
+    The distance is half the summed difference of the neighbors' shares in the
+    two periods: 0 for equal distributions, 1 for no common neighbor, null when
+    the item has no pairs in one of them. Both periods are counted in one pass.
+    """
+    pairs = weighted_pairs(_chunks_by_period(basket_rows, cutoff, chunk_size), "until_repeat")
+    late = F.col("seq.late")
+
+    def weight_where(condition):
+        return F.sum(F.when(condition, F.col("w")).otherwise(0)).cast("long")
+
+    counts = pairs.groupBy("item", "neighbor").agg(weight_where(~late).alias("before"), weight_where(late).alias("after"))
+    # The same counts give the totals and meet them again, so they are stored.
+    counts = stash(counts, "period-counts")
+    totals = counts.groupBy("item").agg(F.sum("before").alias("total_before"), F.sum("after").alias("total_after"))
+    moved = F.abs(F.try_divide("before", "total_before") - F.try_divide("after", "total_after"))
+    return counts.join(totals, "item").groupBy("item", "total_before", "total_after").agg((F.sum(moved) / 2).alias("distance"))
+
+
+def basket_share_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the items that follow each item in baskets differ between two periods."""
+    return share_drift_of(read_table(spark, tables_dir, "basket_rows"))
+
+
 def shard_check_of(spark: SparkSession, freqs: DataFrame, path: str, num_shards: int) -> DataFrame:
     """Writes ``freqs`` in ``num_shards`` clustered shards and checks them.
 

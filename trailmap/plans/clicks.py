@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.operators.chunks import DEFAULT_CHUNK, sequences_from_chunks
-from trailmap.operators.neighbors import neighbors
+from trailmap.operators.chains import chances_of_reaching
+from trailmap.operators.chunks import DEFAULT_CHUNK, sequences_from_chunks, stash
+from trailmap.operators.counts import normalize
+from trailmap.operators.neighbors import neighbor_counts, neighbors
 from trailmap.operators.stripes import occurrence_stripes as occurrence_stripes_of
 from trailmap.plans.common import fanout_per_sequence, listing, pair_frequencies_of, stripes_of
 from trailmap.session import scratch_path
@@ -55,6 +57,46 @@ def page_transition_frequencies(spark: SparkSession, tables_dir: str) -> DataFra
     return pair_frequencies_of(_histories(spark, tables_dir), "window", 1)
 
 
+def order_chances_of(chunks: DataFrame, goal: str = "confirm") -> DataFrame:
+    """``page_type, views, chance``: the chance to come from a page type to ``goal``, however many steps later.
+
+    A step's share is its count over all views of its first page type, so the
+    views that end a history count as chains that end.
+    """
+    views = chunks.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("views"))
+    views = stash(views, "page-type-views")
+    steps = neighbor_counts(chunks, "window", 1).join(views, "item")
+    steps = stash(steps.select("item", "neighbor", (F.col("cnt") / F.col("views")).alias("share")), "steps")
+    return views.join(chances_of_reaching(steps, goal), "item", "left").select(
+        F.col("item").alias("page_type"), "views", F.coalesce("chance", F.lit(0.0)).alias("chance")
+    )
+
+
+def order_chance_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page type, the chance that a visitor there goes on to confirm an order."""
+    return order_chances_of(_histories(spark, tables_dir))
+
+
+def path_surprise_of(chunks: DataFrame) -> DataFrame:
+    """``visitor_id, steps, surprise``: how improbable a visitor's steps are under those of all visitors.
+
+    ``surprise`` is the mean of -ln(share) over the visitor's steps. Equal steps
+    of a visitor are counted before they meet the shares.
+    """
+    own = stash(neighbor_counts(chunks, "window", 1, by_seq=True), "visitor-steps")
+    shares = normalize(own.groupBy("item", "neighbor").agg(F.sum("cnt").alias("cnt")))
+    scored = own.join(shares.select("item", "neighbor", "rel_freq"), ["item", "neighbor"])
+    return scored.groupBy(F.col("seq").alias("visitor_id")).agg(
+        F.sum("cnt").cast("long").alias("steps"),
+        (F.sum(F.col("cnt") * (F.lit(0.0) - F.ln("rel_freq"))) / F.sum("cnt")).alias("surprise"),
+    )
+
+
+def unusual_visitor_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors by how unusual their page-to-page steps are, to find crawlers and broken journeys."""
+    return path_surprise_of(_histories(spark, tables_dir))
+
+
 def product_view_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each product viewed after a product before it is viewed again."""
     return pair_frequencies_of(_histories(spark, tables_dir, "product_code"), "until_repeat")

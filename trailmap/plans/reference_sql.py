@@ -235,6 +235,32 @@ SELECT item, CAST(1 AS INTEGER) AS n_shards, CAST(count(*) AS BIGINT) AS n_rows,
 FROM ({BASKET_PAIR_COUNTS}) GROUP BY item
 """
 
+BASKET_SHARE_DRIFT = f"""
+WITH {_numbered(BASKET_POSITIONS)},
+late AS (SELECT basket_id AS seq, min(sold_at) >= TIMESTAMP '2026-04-01' AS late
+         FROM basket_rows WHERE item_code IS NOT NULL GROUP BY basket_id),
+counts AS (SELECT a.item, b.item AS neighbor, count(*) FILTER (NOT late) AS bef, count(*) FILTER (late) AS aft
+           FROM hx a JOIN hx b ON a.seq = b.seq AND b.pos > a.pos AND {UNTIL_REPEAT} JOIN late ON a.seq = late.seq
+           GROUP BY a.item, b.item),
+tot AS (SELECT item, CAST(sum(bef) AS BIGINT) AS tb, CAST(sum(aft) AS BIGINT) AS ta FROM counts GROUP BY item)
+SELECT item, tb, ta, CASE WHEN tb > 0 AND ta > 0 THEN sum(abs(bef / tb - aft / ta)) / 2 END AS distance
+FROM counts JOIN tot USING (item) GROUP BY item, tb, ta
+"""
+
+VISITOR_SUGGESTIONS = f"""
+WITH shares AS ({BASKET_PAIR_FREQUENCIES}),
+views AS (SELECT visitor_id, product_code, viewed_at, view_id FROM page_views
+          WHERE visitor_id IS NOT NULL AND product_code IS NOT NULL),
+latest AS (SELECT DISTINCT ON (visitor_id) visitor_id, product_code AS last_product
+           FROM views ORDER BY visitor_id, viewed_at DESC, view_id DESC),
+ranked AS (SELECT visitor_id, last_product, neighbor, rel_freq,
+                  row_number() OVER (PARTITION BY visitor_id ORDER BY rel_freq DESC, neighbor) AS rk
+           FROM latest JOIN shares ON item = last_product
+           WHERE NOT EXISTS (SELECT 1 FROM views v WHERE v.visitor_id = latest.visitor_id AND v.product_code = neighbor))
+SELECT visitor_id, CAST(rk AS INTEGER) AS rank, last_product, neighbor AS suggestion, rel_freq AS share
+FROM ranked WHERE rk <= 5
+"""
+
 NEXT_ITEM_HIT_RATE = f"""
 WITH kept AS (SELECT DISTINCT row_id, basket_id, line_no, item_code, sold_at FROM basket_rows
               WHERE item_code IS NOT NULL AND basket_id IS NOT NULL),
@@ -273,6 +299,12 @@ NEIGHBORS_UNTIL_REPEAT = listing_sql(CLICK_POSITIONS, UNTIL_REPEAT, "visitor_id"
 NEIGHBORS_WINDOW = listing_sql(CLICK_POSITIONS, WINDOW3, "visitor_id")
 NEIGHBORS_HALT_ON_REPEAT = listing_sql(CLICK_POSITIONS, HALT_ON_REPEAT, "visitor_id")
 
+UNUSUAL_VISITOR_PATHS = f"""
+WITH steps AS ({pairs_sql(CLICK_POSITIONS, NEXT_ONE)}), shares AS ({PAGE_TRANSITION_FREQUENCIES})
+SELECT seq AS visitor_id, CAST(count(*) AS BIGINT) AS steps, avg(-ln(rel_freq)) AS surprise
+FROM steps JOIN shares USING (item, neighbor) GROUP BY seq
+"""
+
 CLICK_HISTORY_PROFILE = f"""
 SELECT sequences AS histories, positions AS views, longest,
        CAST((SELECT count(*) FROM page_views WHERE visitor_id IS NOT NULL) - positions AS BIGINT)
@@ -285,6 +317,14 @@ FROM ({_profile_counts(CLICK_POSITIONS)})
 
 WORD_COUNT = word_count_sql("text_lines", "line")
 DOCUMENT_WORD_COUNT = word_count_sql("documents", "text")
+DOCUMENT_KEYWORDS = f"""
+WITH held AS (SELECT doc_name, unnest(regexp_extract_all(line, '{_WORD}')) AS word FROM text_lines),
+counts AS (SELECT doc_name, word, count(*) AS cnt FROM held GROUP BY ALL),
+docs AS (SELECT word, count(*) AS docs FROM counts GROUP BY word)
+SELECT doc_name, word, CAST(cnt AS BIGINT) AS cnt, CAST(docs AS BIGINT) AS docs,
+       cnt * ln((SELECT count(DISTINCT doc_name) FROM held) / docs) AS weight
+FROM counts JOIN docs USING (word)
+"""
 TEXT_PAIR_FREQUENCIES = frequencies_sql(TEXT_LINE_POSITIONS, UNTIL_REPEAT)
 TEXT_WINDOW_PAIRS = frequencies_sql(TEXT_LINE_POSITIONS, WINDOW3)
 TEXT_HALT_FREQUENCIES = frequencies_sql(TEXT_LINE_POSITIONS, HALT_ON_REPEAT)

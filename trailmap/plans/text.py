@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trailmap.functions.tokenize import tokens as tokens_of
 from trailmap.functions.tokenize import split_lines, words
+from trailmap.operators.chunks import stash
 from trailmap.operators.counts import normalize
 from trailmap.operators.lines import line_fanout, line_pair_counts
 from trailmap.operators.neighbors import sorted_occurrences
@@ -46,6 +47,26 @@ def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count_of(read_table(spark, tables_dir, "documents"), "text")
 
 
+def keywords_of(df: DataFrame, document: str, text: str) -> DataFrame:
+    """``<document>, word, cnt, docs, weight``: each document's words, weighed by how few documents hold them.
+
+    A document is all rows with the same ``document``; null texts add nothing.
+    ``weight`` is ``cnt * ln(N / docs)`` over the N documents that hold a word.
+    The texts are tokenized once; what follows reads the stored counts.
+    """
+    held = df.where(F.col(text).isNotNull()).select(document, F.explode(words(text)).alias("word"))
+    counts = stash(held.groupBy(document, "word").agg(F.count(F.lit(1)).alias("cnt")), "document-words")
+    n = counts.select(document).distinct().count()
+    docs = counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    weight = F.col("cnt") * F.ln(F.lit(n) / F.col("docs"))
+    return counts.join(docs, "word").select(document, "word", "cnt", "docs", weight.alias("weight"))
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of each word in each document of the text lines."""
+    return keywords_of(read_table(spark, tables_dir, "text_lines"), "doc_name", "line")
+
+
 def text_pair_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each later word among those following a word before it recurs in its line."""
     return normalize(line_pair_counts(_lines(spark, tables_dir), "tokens", "until_repeat"))
