@@ -1,5 +1,7 @@
 """Stripe operators: merging stored stripes, normalizing, and equivalences."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def test_occurrence_stripes_route_equals_window_stripes(spark):
     seqs = [(1, list("xaba")), (2, list("abcabcaab")), (3, list("z"))]
     chunks = chunks_from_arrays(spark.createDataFrame(seqs, "seq long, items array<string>"), "seq", "items", 3)
     pairs = neighbors(chunks, "window", 3)
-    occ = occurrence_stripes(pairs)
+    occ = occurrence_stripes(chunks, 3)
     first = {(r.seq, r.pos): dict(r.stripe) for r in occ.collect()}
     assert first[(1, 0)] == {"a": 2, "b": 1} and first[(1, 1)] == {"b": 1, "a": 1}
     assert first[(1, 2)] == {"a": 1} and (1, 3) not in first
@@ -60,6 +62,18 @@ def test_occurrence_stripes_route_equals_window_stripes(spark):
     }
 
 
+@pytest.mark.parametrize("chunk_size", [1, 2, 3, 5, 100])
+@pytest.mark.parametrize("window", [1, 3, 4])
+def test_occurrence_stripes_across_chunks(spark, chunk_size, window):
+    seqs = {1: list("xabaxxbaab"), 2: list("abcabcaab"), 3: list("z"), 4: list("aa")}
+    df = spark.createDataFrame(list(seqs.items()), "seq long, items array<string>")
+    found = occurrence_stripes(chunks_from_arrays(df, "seq", "items", chunk_size), window)
+    got = {(r.seq, r.pos, r.item): dict(r.stripe) for r in found.collect()}
+    assert got == {
+        (k, i, t[i]): dict(Counter(t[i + 1 : i + 1 + window])) for k, t in seqs.items() for i in range(len(t) - 1)
+    }
+
+
 def test_marginals_equal_sum_of_counts(spark):
     seqs = [(1, list("xabacb")), (2, list("aab")), (3, list("abcdefa")), (4, ["q"])]
     chunks = chunks_from_arrays(spark.createDataFrame(seqs, "seq long, items array<string>"), "seq", "items", 2)

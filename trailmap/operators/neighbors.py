@@ -78,13 +78,6 @@ def _anchors(chunks: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _tail(col_items: str = "items") -> Column:
-    """Items after the anchor within its chunk."""
-    return F.slice(
-        col_items, F.col("_i") + 2, (F.size(col_items) - F.col("_i") - 1).cast("int")
-    )
-
-
 def sorted_occurrences(items: str | Column) -> Column:
     """``items`` as (item, index) structs sorted by item, then index."""
     arr = F.col(items) if isinstance(items, str) else items
@@ -112,6 +105,22 @@ def recurrences(srt: Column) -> Column:
     )
 
 
+def next_occurrences(srt: str) -> Column:
+    """``array<int>``: for each index, the next one with the same item, or null.
+
+    ``srt`` is a column as :func:`recurrences` needs it; like there, the work is
+    one sort, whatever the number of repeats.
+    """
+    here, after = (lambda k: F.try_element_at(srt, k)), (lambda k: F.try_element_at(srt, k + 1))
+    linked = F.transform(
+        F.sequence(F.lit(1), F.size(srt)),
+        lambda k: F.struct(
+            here(k)["i"].alias("i"), F.when(after(k)["t"] == here(k)["t"], after(k)["i"]).alias("j")
+        ),
+    )
+    return F.transform(F.array_sort(linked), lambda x: x["j"])
+
+
 def first_recurrence(srt: str) -> Column:
     """``struct<i, j>``: the lowest index whose item occurs again, and where; else null."""
     return F.array_min(recurrences(F.col(srt)))
@@ -140,15 +149,18 @@ def _with_halt(chunks: DataFrame) -> DataFrame:
 
 
 def _until_repeat_in_chunk(chunks: DataFrame, halted: bool) -> DataFrame:
-    a = _anchors(chunks, *(["h"] if halted else []))
+    extra = ["h"] if halted else []
+    found = chunks.withColumn("_srt", sorted_occurrences("items")).withColumn("_next", next_occurrences("_srt"))
+    a = found.select("seq", "start", "items", *extra, F.posexplode(F.arrays_zip("items", "_next")).alias("_i", "_a"))
     pos = F.col("start") + F.col("_i")
     if halted:
         a = a.where(F.col("h").isNull() | (pos <= F.col("h")))
+    between = F.coalesce("_a._next", F.size("items")) - F.col("_i") - 1
     return a.select(
         "seq",
         pos.alias("pos"),
-        "item",
-        F.explode(_until_next(_tail(), F.col("item"))).alias("neighbor"),
+        F.col("_a.items").alias("item"),
+        F.explode(F.slice("items", F.col("_i") + 2, between)).alias("neighbor"),
     )
 
 

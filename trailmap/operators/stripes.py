@@ -8,7 +8,7 @@ Entries are sorted by neighbor (UTF-8 byte order).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmap.operators.counts import pair_counts
@@ -124,15 +124,56 @@ def normalize_stripes(
     )
 
 
-def occurrence_stripes(window_pairs: DataFrame) -> DataFrame:
-    """``seq, pos, item, stripe``: per anchor position, counts of its window.
+def _counted(following: str) -> Column:
+    """``map<string,bigint>``: how often each item occurs in a short array."""
+    return F.map_from_entries(
+        F.transform(
+            F.array_sort(F.array_distinct(following)),
+            lambda x: F.struct(x, F.size(F.filter(following, lambda y: y == x)).cast("long")),
+        )
+    )
+
+
+def _windows(items: str, first: Column, start: str, w: int) -> Column:
+    """``array<struct<pos, item, following>>`` of the ``items`` up to place ``first`` (not included)."""
+    return F.transform(
+        F.slice(items, F.lit(1), first),
+        lambda x, i: F.struct(
+            (F.col(start) + i).alias("pos"), x.alias("item"), F.slice(items, i + 2, F.lit(w)).alias("following")
+        ),
+    )
+
+
+def occurrence_stripes(chunks: DataFrame, window: int = 3) -> DataFrame:
+    """``seq, pos, item, stripe``: per position, counts of the next ``window`` items.
 
-    Takes the rows of the ``window`` neighbor rule; positions without a
-    later item have no row.
+    Positions without a later item have no row. Windows are built within their
+    chunk's row. Only the last items of a chunk look past it, so only these and
+    the first items of the chunks behind are exchanged.
     """
-    per = window_pairs.groupBy("seq", "pos", "item", "neighbor").agg(
-        F.count(F.lit(1)).alias("cnt")
+    w = int(window)
+    if w < 1:
+        raise ValueError("window must be at least 1")
+    size = F.size("items")
+    last = F.col("cno") == F.col("nchunks") - 1
+    whole = F.when(last, size).otherwise(F.greatest(size - w, F.lit(0)))
+    inside = chunks.select("seq", F.inline(_windows("items", whole, "start", w)))
+
+    several = chunks.where(F.col("nchunks") > 1)
+    heads = several.where("cno > 0").select("seq", "start", F.posexplode(F.slice("items", 1, w)).alias("_i", "item"))
+    heads = heads.select("seq", (F.col("start") + F.col("_i")).alias("_at"), "item")
+    end = F.col("start") + size
+    tails = several.where(~last).select(
+        "seq",
+        (F.col("start") + F.greatest(size - w, F.lit(0))).alias("_from"),
+        F.slice("items", F.greatest(size - w, F.lit(0)) + 1, F.lit(w)).alias("_tail"),
+        F.explode(F.sequence(end, F.least(end + w, "n") - 1)).alias("_at"),
     )
-    return per.groupBy("seq", "pos", "item").agg(
-        _map_of_list(F.struct("neighbor", "cnt")).alias("stripe")
+    behind = F.array_sort(F.collect_list(F.struct("_at", "item")))
+    edges = tails.join(heads, ["seq", "_at"]).groupBy("seq", "_from").agg(
+        F.any_value("_tail").alias("_tail"), F.transform(behind, lambda x: x["item"]).alias("_behind")
     )
+    edges = edges.select("seq", "_from", F.size("_tail").alias("_n"), F.concat("_tail", "_behind").alias("_both"))
+    across = edges.select("seq", F.inline(_windows("_both", F.col("_n"), "_from", w)))
+    found = inside.unionByName(across).where(F.size("following") > 0)
+    return found.select("seq", "pos", "item", _counted("following").alias("stripe"))

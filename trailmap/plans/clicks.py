@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trailmap.operators.chains import chances_of_reaching
 from trailmap.operators.chunks import DEFAULT_CHUNK, sequences_from_chunks, stash
 from trailmap.operators.counts import normalize
-from trailmap.operators.neighbors import neighbor_counts, neighbors
+from trailmap.operators.neighbors import neighbor_counts
 from trailmap.operators.stripes import occurrence_stripes as occurrence_stripes_of
 from trailmap.plans.common import fanout_per_sequence, listing, pair_frequencies_of, stripes_of
 from trailmap.session import scratch_path
@@ -119,8 +119,7 @@ def neighbors_halt_on_repeat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def occurrence_stripes(spark: SparkSession, tables_dir: str, window: int = 3) -> DataFrame:
     """Per history position, counts of the page types among the next ``window`` views."""
-    pairs = neighbors(_histories(spark, tables_dir), "window", window)
-    return occurrence_stripes_of(pairs).select(
+    return occurrence_stripes_of(_histories(spark, tables_dir), window).select(
         F.col("seq").alias("visitor_id"),
         F.col("pos").cast("int").alias("pos"),
         "item",
