@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trailmap.operators.chunks import stash
@@ -13,25 +13,30 @@ def connected_components(links: DataFrame, first: str = "a", second: str = "b")
 
     Union-find as joins (alternating large-star and small-star steps, Kiveris
     et al., 2014): each step hangs a node's neighbors below the smallest of
-    them, so chains shorten quickly and the number of links never grows. Each
-    round is written to the checkpoint folder; the driver sees only two sums
-    per round. A link with a null end is ignored. No links, no rows.
+    them, so chains shorten quickly. Every link becomes one link in each step, so
+    their number never grows. Each round is written to the checkpoint folder; the
+    driver sees only a count and a checksum. A link with a null end is ignored.
+    No links, no rows.
     """
     ends = links.select(F.col(first).alias("u"), F.col(second).alias("v")).where("u <> v")
-    edges = stash(ends.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
-    seen, going = None, not edges.isEmpty()
+    edges, seen = _stored(ends.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
+    going = seen["n"] > 0
     while going:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u <> v").distinct()
-        # Every link now points from the larger node to the smaller one.
+        # Every link now points from the larger node to the smaller one. The one to
+        # the smallest neighbor stays; the others hang their lower end below that.
         low = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
-        edges = stash(small.union(low.select("u", F.col("m").alias("v"))).distinct(), "links")
-        sums = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        small = large.join(low, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+        edges, sums = _stored(small)
         going, seen = sums != seen, sums
-    roots = edges.select(F.col("v").alias("node")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        roots.select("node", F.col("node").alias("component"))
-    )
+    found = edges.union(edges.select("v", "v"))
+    return found.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
+
+
+def _stored(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """The links written and read back, with their number and a checksum taken on the way."""
+    sums = Observation()
+    total = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+    return stash(edges.observe(sums, F.count(F.lit(1)).alias("n"), total.alias("total")), "links"), sums.get

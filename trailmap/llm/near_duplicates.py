@@ -66,7 +66,7 @@ def _similar(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Ite
 
 
 def _links_within(rows: pd.DataFrame, width: int, percent: int) -> pd.DataFrame:
-    """Links between documents of one group that lie in two blocks (or in one), enough to connect them.
+    """Links between the labels of documents of one group that lie in two blocks (or in one), enough to connect them.
 
     A pair already connected through others isn't compared, so at most one
     link per document comes out.
@@ -96,7 +96,7 @@ def _links_within(rows: pd.DataFrame, width: int, percent: int) -> pd.DataFrame:
         near = other & (100 * shared >= percent * (size[i] + size[start:end] - shared))
         for j in np.flatnonzero(near) + start:
             if labels[j] != labels[i]:
-                found.append((ids[i], ids[j]))
+                found.append((labels[i], labels[j]))
                 labels[first:end][labels[first:end] == labels[j]] = labels[i]
     return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
@@ -134,9 +134,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     same = ["n_shingles", "set_a", "set_b"]
     classes = signed.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("class"))
     placed = signed.join(classes, same, "left")
-    members = stash(placed.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("class")).alias("class")), "classes")
-    heads = placed.where("id = class").dropDuplicates(["id"])
-    heads = stash(heads.select("id", "keys", "sketch"), "class-heads")
+    heads = F.col("id") == F.col("class")
+    members = stash(
+        placed.select(
+            "id",
+            "n_shingles",
+            F.when(F.col("id").isNotNull(), F.col("class")).alias("class"),
+            F.when(heads, F.col("keys")).alias("keys"),
+            F.when(heads, F.col("sketch")).alias("sketch"),
+        ),
+        "classes",
+    )
+    heads = stash(members.where("keys is not null").select("id", "keys", "sketch").dropDuplicates(["id"]), "class-heads")
 
     # Buckets of two or more classes. The hub is the member whose id, scrambled by the key, is smallest.
     banded = heads.select("id", F.explode("keys").alias("key"))
@@ -160,8 +169,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .mapInArrow(partial(_similar, width=width, percent=percent), "a long, b long"),
         "near-links",
     )
-    links = links.union(_remaining_links(buckets, links, wanted, width, percent))
-    groups = connected_components(links).toDF("class", "component")
+    groups = _joined_groups(buckets, connected_components(links), wanted, width, percent).toDF("class", "component")
     whole = members.join(groups, "class", "left")
     component = F.coalesce("component", "class", "id")
     return whole.select(
@@ -184,13 +192,19 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
-def _remaining_links(buckets: DataFrame, links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between bucket members that the comparison with hubs has left unconnected."""
-    labels = connected_components(links).toDF("id", "label")
+def _joined_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``groups`` (node, component) joined where bucket members that hubs have left apart are linked.
+
+    Links come as pairs of components, so only these, not all links, are grouped again.
+    """
+    groups = stash(groups, "groups")
+    labels = groups.toDF("id", "label")
     # A bucket is settled if all members but the hub, which met each of them, are connected.
     met = buckets.where("n > 2").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     split = met.where("id <> hub").groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("id").alias("first"))
     unsettled = stash(met.join(split.where("low <> high").select("key", "first"), "key").select("id", "label", "first"), "unsettled")
+    if unsettled.isEmpty():
+        return groups
     chains = unsettled.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     teams = connected_components(chains).toDF("id", "team")
     sizes = teams.groupBy("team").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"))
@@ -213,11 +227,16 @@ def _remaining_links(buckets: DataFrame, links: DataFrame, texts: DataFrame, wid
         F.greatest("block", "other").alias("high"),
         F.when(F.col("block") > F.col("other"), 1).otherwise(0).alias("side"),
     )
-    return (
+    links = (
         dealt.join(texts, "id")
         .groupBy("large", "shelf", "low", "high")
         .applyInPandas(lambda rows: _links_within(rows, width, percent), "a long, b long")
     )
+    joined = stash(connected_components(links).toDF("component", "joined"), "joined-groups")
+    # A document without a link to a hub is a component of its own that only ``joined`` names.
+    alone = joined.join(groups.select(F.col("node").alias("component")), "component", "left_anti")
+    merged = groups.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+    return merged.union(alone.select("component", "joined"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
