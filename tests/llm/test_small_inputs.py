@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -250,3 +251,26 @@ def test_chat_events(spark):
     assert rows[1].loss_sha256 == digest(control + "!") and rows[1].loss_chars == len(control) + 1
     assert rows[2].turns_sha256 == digest("\n\nassistant\nnew\n") and rows[2].loss_sha256 == digest("new")
     assert chat_format.read_back(chat_format.format_conversations(spark.createDataFrame([], schema))).count() == 0
+
+
+def test_rules_of_many_parts_and_long_shared_paths(spark):
+    """Only four words together tell; and a path of thirty words is one item, not all their combinations."""
+    examples = [("/a/b/c/d", "block")] + [(x, "allow") for x in ("/a/b/c", "/a/b/d", "/a/c/d", "/b/c/d")]
+    letters = "abcdefghijklmnopqrstuvwxyzåäöü"
+    long = "/" + "/".join(f"bad{x}" for x in letters)
+    rows = [(f"http://h.test{p}/{k}", v) for p, v in [*examples, (long, "block")] for k in range(6)]
+    labelled = spark.createDataFrame(rows, "url string, verdict string")
+    urls = ["http://h.test/d/c/b/a", "http://h.test/b/c/a", "http://h.test" + long, "http://h.test/badx", "http://h.test/new"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    started = time.time()
+    found = {r.page_id: r.verdict for r in url_filter.judge_addresses(pages, labelled).collect()}
+    assert found == {0: "block", 1: "allow", 2: "block", 3: "block", 4: "allow"}
+    assert time.time() - started < 60
+
+
+def test_short_benchmark_items_must_occur_unchanged(spark, caplog):
+    items = spark.createDataFrame([(1, "who wrote this old book"), (2, "just four words here")], "item_id long, text string")
+    docs = docs_of(spark, ["so Who wrote this old book then", "who wrote that old book", "just four words here"])
+    found = decontamination.benchmark_matches(docs, items).collect()
+    assert [(r.doc_id, r.item_id, r.distance, r.first_word, r.end_word) for r in found] == [(0, 1, 0, 1, 6)]
+    assert "1 benchmark items of fewer than 5 words" in caplog.text

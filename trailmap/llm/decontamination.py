@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,12 +15,13 @@ from trailmap.llm.wordhash import text_blocks, window_hashes, word_hashes, word_
 from trailmap.operators.chunks import stash
 from trailmap.sources.tables import read_table
 
-#: Words of a piece that are looked up. Every piece of an item is as long at least.
+log = logging.getLogger(__name__)
+
+#: Words of a piece that are looked up. Every piece of an item is as long at least;
+#: items shorter than this are everyday phrases and aren't searched for.
 PIECE_WORDS = 5
 #: One word in so many may be inserted, left out or replaced.
 WORDS_PER_EDIT = 10
-#: Shorter items are everyday phrases and aren't searched for.
-MIN_WORDS = 8
 #: Items searched for in one pass over the documents; more take further passes.
 ITEMS_PER_PASS = 50_000
 
@@ -59,14 +61,15 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str]):
         self.ids, self.words, self.edits = [], [], []
-        anchors, owners, places = [], [], []
+        anchors, owners, places, too_short = [], [], [], 0
         for _, _, data, offsets in text_blocks(pa.array(texts, pa.large_string()), block_bytes=1 << 62):
             starts, ends, bounds = word_spans(data, offsets)
             words = word_hashes(data, starts, ends)
             runs = window_hashes(words, PIECE_WORDS)
             for key, first, last in zip(ids, bounds[:-1], bounds[1:]):
                 n = int(last - first)
-                if n < MIN_WORDS:
+                if n < PIECE_WORDS:
+                    too_short += 1
                     continue
                 edits = n // WORDS_PER_EDIT
                 for piece in range(edits + 1):
@@ -77,6 +80,8 @@ class ItemIndex:
                 self.ids.append(key)
                 self.edits.append(edits)
                 self.words.append(words[first:last].tolist())
+        if too_short:
+            log.warning("%d benchmark items of fewer than %d words aren't searched for", too_short, PIECE_WORDS)
         order = np.argsort(np.array(anchors, np.uint64), kind="stable")
         self.anchors = np.array(anchors, np.uint64)[order]
         self.owners, self.places = np.array(owners, np.int64)[order], np.array(places, np.int64)[order]
@@ -166,8 +171,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     surroundings of each hit are compared with the whole item by Myers'
     bit-parallel edit distance. The best place counts, the first on a tie.
 
-    Documents are read once per 50,000 items and never shuffled. Items of fewer
-    than 8 words aren't searched for. Null texts match nothing; repeated rows
+    Documents are read once per 50,000 items and never shuffled. Items of 5 to 9
+    words must occur unchanged. A warning tells how many items have fewer than 5
+    words; these aren't searched for. Null texts match nothing; repeated rows
     and items give repeated matches; an empty table on either side gives an
     empty result.
     """

@@ -15,8 +15,6 @@ from trailmap.sources.tables import read_table
 #: Examples that a mined rule needs, however many there are in all.
 LEAST_EXAMPLES = 5
 LEAST_CONFIDENCE = 0.9
-#: Parts of an address that a mined rule combines at most.
-LONGEST_RULE = 3
 
 
 @dataclass(frozen=True)
@@ -59,6 +57,26 @@ def address_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, words), lambda x: ~x.endswith(":"))))
 
 
+def token_classes(labelled: DataFrame) -> DataFrame:
+    """``token, class``: tokens that always occur together in ``labelled``, named by the first of them.
+
+    ``labelled`` holds ``row, tokens``. Tokens of fewer than LEAST_EXAMPLES rows
+    have no class. A long path that several addresses share becomes one item, not
+    a combination of all its words.
+    """
+    held = labelled.select("row", F.explode("tokens").alias("token"))
+    # Equal counts and sums of scrambled row numbers stand for equal sets of rows.
+    rows = F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("rows")
+    marked = held.groupBy("token").agg(F.count(F.lit(1)).alias("n"), rows).where(F.col("n") >= LEAST_EXAMPLES)
+    return marked.join(marked.groupBy("n", "rows").agg(F.min("token").alias("class")), ["n", "rows"]).select("token", "class")
+
+
+def in_classes(tokens: DataFrame, classes: DataFrame) -> DataFrame:
+    """``tokens, classes``: the classes that a set of tokens has a member of; sets without one are left out."""
+    met = tokens.select("tokens", F.explode("tokens").alias("token")).join(classes, "token")
+    return met.groupBy("tokens").agg(F.array_sort(F.collect_set("class")).alias("classes"))
+
+
 def mined_rules(labelled: DataFrame) -> DataFrame:
     """``tokens, verdict, confidence, support``: combinations of tokens that go with one verdict.
 
@@ -79,7 +97,7 @@ def mined_rules(labelled: DataFrame) -> DataFrame:
         "confidence",
         "support",
     )
-    found = stash(found.where((F.col("verdict") != "") & (F.size("tokens") <= LONGEST_RULE)), "address-rules")
+    found = stash(found.where("verdict <> ''"), "address-rules")
     part = F.explode(F.filter(_subsets(F.col("tokens")), lambda x: F.size(x) < F.size("tokens"))).alias("part")
     wider = found.select("tokens", "verdict", "confidence", part).alias("r")
     wider = wider.join(found.alias("s"), (F.col("part") == F.col("s.tokens")) & (F.col("r.verdict") == F.col("s.verdict")))
@@ -136,8 +154,14 @@ def judge_addresses(pages: DataFrame, labelled: DataFrame, rules: tuple[AddressR
     rows = rows.select("*", name.alias("rule"), verdict.alias("listed"), address_tokens(F.col("host"), F.col("path")).alias("tokens"))
     rows = stash(rows, "addresses")
     known = labelled.where("verdict is not null").select(address_tokens(host_of(F.col("url")), path_of(F.col("url"))).alias("tokens"), "verdict")
-    mined = mined_rules(known)
-    judged = match_rules(rows.where("listed is null").select("tokens").distinct(), mined)
+    known = stash(known.withColumn("row", F.monotonically_increasing_id()), "labelled-addresses")
+    classes = stash(token_classes(known), "token-classes")
+    # Everything from here on speaks of classes: an address has one if it has any of its tokens.
+    known = known.join(in_classes(known.select("tokens").distinct(), classes), "tokens")
+    mined = mined_rules(known.select(F.col("classes").alias("tokens"), "verdict"))
+    asked = stash(in_classes(rows.where("listed is null").select("tokens").distinct(), classes), "asked-addresses")
+    judged = match_rules(asked.select(F.col("classes").alias("tokens")).distinct(), mined)
+    judged = asked.join(judged.withColumnRenamed("tokens", "classes"), "classes").select("tokens", "mined")
     decided = F.coalesce("listed", "mined", F.lit("allow"))
     open_rows = rows.where("listed is null").join(judged, "tokens", "left")
     closed = rows.where("listed is not null").withColumn("mined", F.lit(None).cast("string"))
