@@ -274,3 +274,35 @@ def test_short_benchmark_items_must_occur_unchanged(spark, caplog):
     found = decontamination.benchmark_matches(docs, items).collect()
     assert [(r.doc_id, r.item_id, r.distance, r.first_word, r.end_word) for r in found] == [(0, 1, 0, 1, 6)]
     assert "1 benchmark items of fewer than 5 words" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "opening, closing",
+    [
+        ('<article aria-label="The hidden history of tea">', "</article>"),
+        ('<div class="page has-sidebar">', "</div>"),
+        ('<a name="top">', ""),
+        ('<p title="5" tall">', "</p>"),
+        ("<div data-note='>'>", "</div>"),
+    ],
+)
+def test_main_text_within_unusual_tags(opening, closing):
+    text = "Tea came to the valley with the first traders, and it never left again."
+    nav = '<nav>Home</nav><div class="sidebar" hidden>Buy now</div>'
+    assert main_text.main_text(f"<body>{nav}{opening}{text}{closing}<p>{text}</p></body>") == f"{text} {text}"
+
+
+def test_main_text_of_long_tables_without_end_tags():
+    row = "<tr><td>The first cell holds a whole sentence, as does<td>the second one, which ends here."
+    started = time.time()
+    found = main_text.main_text(f"<article><table>{row * 6000}</table></article>")
+    assert found.count("first cell") == 6000 and time.time() - started < 10
+    assert {len(b.path) for b in main_text.text_blocks_of(f"<ul>{'<li>one<ul><li>two<li>three</ul>' * 5}</ul>")} == {2, 4}
+
+
+def test_variants_of_a_language_are_one(spark):
+    rng = random.Random(5)
+    english, german = "the of and house river stone walks under light every morning".split(), "der und das haus fluss stein geht unter licht jeden morgen".split()
+    rows = [(i, prose(rng, 60, german if i % 3 == 0 else english), "de" if i % 3 == 0 else ("en", "en-US", "EN_gb")[i % 4 % 3], None, None) for i in range(120)]
+    found = language.identify_languages(spark.createDataFrame(rows, "id long, text string, declared string, host string, suffix string")).collect()
+    assert {r.id: r.language for r in found} == {i: "de" if i % 3 == 0 else "en" for i in range(120)}

@@ -94,7 +94,8 @@ def identify_languages(texts: DataFrame, fit_texts: int = FIT_TEXTS) -> DataFram
 
     1. Letter trigrams: a naive Bayes model, fitted on about ``fit_texts``
        texts for each declared language, however rare, gives every whole text
-       a likelihood per language and one for letter noise.
+       a likelihood per language and one for letter noise. ``en``, ``en-US`` and
+       ``EN_gb`` declare one language.
     2. Grouped counts over all rows give, per language, how often each label is
        declared, and a prior for each host, smoothed with that of its address
        suffix, which is smoothed with that of all texts.
@@ -106,7 +107,8 @@ def identify_languages(texts: DataFrame, fit_texts: int = FIT_TEXTS) -> DataFram
     Repeated rows get equal answers; an empty table, or one that declares no
     language, gives ``und`` for every row.
     """
-    declared = texts.where("declared is not null and length(text) > 0")
+    code = F.lower(F.regexp_extract("declared", "^[^-_]+", 0))
+    declared = texts.select("text", code.alias("declared")).where("declared <> '' and length(text) > 0")
     usual = F.length("text").between(200, LONGEST_EXAMPLE)
     by_label = declared.groupBy("declared").agg(F.count_if(usual).alias("usual"), F.count(F.lit(1)).alias("all")).collect()
     scarce = [r["declared"] for r in by_label if r["usual"] < ENOUGH_TEXTS]

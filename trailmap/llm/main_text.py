@@ -22,8 +22,18 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-#: An opening tag of these closes an open element of the same kind.
-CLOSES_ITSELF = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
+#: Opening one of these ends the nearest open element of the first set, unless one of the second holds it.
+ENDS = {
+    "p": ({"p"}, None),
+    "option": ({"option"}, None),
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr"}, {"table"}),
+    "tbody": ({"thead", "tbody", "tfoot"}, {"table"}),
+}
 CONTENT_TAGS = {"article", "main"}
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "fieldset", "label"}
 #: Words of a class, id or role that name an element's purpose.
@@ -36,10 +46,12 @@ BOILERPLATE_NAMES = re.compile(
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|main|content|body|text)(?=$|[\s_-])", re.I)
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>", re.S
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_HIDING = re.compile(r"display\s*:\s*none", re.I)
+#: A class such as has-sidebar tells what stands beside the text, not what the element is.
+_BESIDE = re.compile(r"(?<![^\s_-])(?:has|with|no|without)[_-][^\s]*", re.I)
 
 
 class Block(NamedTuple):
@@ -49,11 +61,19 @@ class Block(NamedTuple):
     path: tuple[int, ...]  # the numbers of the open elements
 
 
-def _mark(tag: str, attributes: str, parents: list[tuple[str, int, float]]) -> float:
+def attributes_of(text: str) -> dict[str, str]:
+    """The attributes of an opening tag; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), "".join(value))
+    return found
+
+
+def _mark(tag: str, attributes: dict[str, str], parents: list[tuple[str, int, float]]) -> float:
     """Evidence from an element's kind and names; 0 if it has none."""
-    if tag in BOILERPLATE_TAGS or _HIDDEN.search(attributes):
+    if tag in BOILERPLATE_TAGS or "hidden" in attributes or _HIDING.search(attributes.get("style", "")):
         return -6.0
-    names = " ".join("".join(x) for x in _NAMES.findall(attributes)) if "=" in attributes else ""
+    names = _BESIDE.sub("", " ".join(attributes[x] for x in ("class", "id", "role") if x in attributes))
     if names and tag not in ("html", "body") and BOILERPLATE_NAMES.search(names):
         return -6.0
     if tag in CONTENT_TAGS:
@@ -63,6 +83,17 @@ def _mark(tag: str, attributes: str, parents: list[tuple[str, int, float]]) -> f
     return 2.0 if names and CONTENT_NAMES.search(names) else 0.0
 
 
+def _end_for(tag: str, stack: list[tuple[str, int, float]]) -> None:
+    """Takes off the stack what an opening ``tag`` ends without a closing tag."""
+    ended, within = ENDS.get(tag, ((), None))
+    for i in range(len(stack) - 1, -1, -1) if ended else ():
+        if stack[i][0] in ended:
+            del stack[i:]
+            return
+        if within is None or stack[i][0] in within:
+            return
+
+
 def text_blocks_of(page: str) -> list[Block]:
     """The blocks of text of a page, in order, however badly its tags are nested."""
     blocks: list[Block] = []
@@ -92,7 +123,7 @@ def text_blocks_of(page: str) -> list[Block]:
             continue
         end, tag, attributes = found[1], found[2].lower(), found[3]
         if tag == "a":
-            links = 0 if end else 1
+            links = 0 if end else int("href" in attributes_of(attributes))  # without one it marks a place
         if tag in RAW and not end:
             if not attributes.endswith("/"):
                 over = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
@@ -111,10 +142,9 @@ def text_blocks_of(page: str) -> list[Block]:
                     del stack[i:]
                     break
         elif tag not in VOID:
-            if tag in CLOSES_ITSELF and stack and stack[-1][0] == tag:
-                stack.pop()
+            _end_for(tag, stack)
             count += 1
-            stack.append((tag, count, _mark(tag, attributes, stack)))
+            stack.append((tag, count, _mark(tag, attributes_of(attributes), stack)))
     close()
     return blocks
 
