@@ -42,6 +42,17 @@ def test_quality_rules(spark):
         assert row.base_failed == (n < 50 or 100 * covered > 50 * n)
     assert [r.kept for r in rows][7:] == [True, True, False, False]
     assert quality_rules.judge_quality(docs_of(spark, [])).count() == 0
+    good = quality_rules.good_texts(docs_of(spark, texts))
+    assert sorted(tuple(r) for r in good.collect()) == [(r.doc_id, r.text, "m", 7, 0.5) for r in rows if r.kept]
+    assert quality_rules.good_texts(docs_of(spark, [])).count() == 0
+
+
+def test_cheap_rejecting_rules_come_first(spark):
+    texts = [prose(random.Random(i), 3000) for i in range(60)]
+    slow = quality_rules.Rule("slow", lambda m: m["n_repeat_words"] >= 0)
+    never = quality_rules.Rule("never", lambda m: m["n_words"] < 0)
+    quick = quality_rules.Rule("quick", lambda m: m["n_words"] >= 0)
+    assert [x.name for x in quality_rules.ordered_rules(docs_of(spark, texts), "text", [never, slow, quick])] == ["quick", "slow", "never"]
 
 
 def test_benchmark_matches_against_plain_edit_distance(spark):
@@ -170,7 +181,7 @@ def test_block_index_finds_the_same_neighbors_as_a_full_comparison():
     for i in range(0, 500, 7):
         found, _ = index.nearest(term[row == i], weight[row == i])
         cosine = np.round(dense @ dense[i], 12)
-        assert found.tolist() == np.lexsort((np.arange(500), -cosine))[: toxicity.NEIGHBORS].tolist()
+        assert index.ids[found].tolist() == np.lexsort((np.arange(500), -cosine))[: toxicity.NEIGHBORS].tolist()
 
 
 def test_main_text():
@@ -239,6 +250,7 @@ def test_chat_events(spark):
         (1, 3, 2, "delta", "assistant", "draft"), (1, 4, 3, "delta", "user", "thanks"),
         (1, 5, 2, "regenerate", "assistant", ""), (1, 6, 2, "delta", "assistant", control), (1, 7, 2, "delta", "assistant", "!"),
         (2, 1, 1, "delta", None, None), (2, 2, 2, "delta", "assistant", "old"), (2, 3, 2, "edit", "assistant", "new"),
+        (3, 1, 1, "delta", "us\ner\\n<|x", "hello"),
     ]
     schema = "conv_id long, seq long, turn long, kind string, role string, text string"
     formatted = chat_format.format_conversations(spark.createDataFrame(events, schema))
@@ -250,6 +262,7 @@ def test_chat_events(spark):
     assert rows[1].n_turns == 2 and rows[1].turns_sha256 == digest(f"user\nHi {control}\nassistant\n{control}!\n")
     assert rows[1].loss_sha256 == digest(control + "!") and rows[1].loss_chars == len(control) + 1
     assert rows[2].turns_sha256 == digest("\n\nassistant\nnew\n") and rows[2].loss_sha256 == digest("new")
+    assert rows[3].turns_sha256 == digest("us\ner\\n<|x\nhello\n")
     assert chat_format.read_back(chat_format.format_conversations(spark.createDataFrame([], schema))).count() == 0
 
 

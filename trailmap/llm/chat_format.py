@@ -54,16 +54,25 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+def escape_role(role: Column) -> Column:
+    """``role`` on one line: a line break as backslash and n, a backslash doubled."""
+    return escape(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
+
+
+def unescape_role(role: str) -> str:
+    return re.sub(r"\\(.)", lambda found: "\n" if found[1] == "n" else found[1], unescape(role))
+
+
 def render(messages: DataFrame) -> DataFrame:
     """``conv_id, turn, formatted, loss_start, loss_end`` for each message.
 
     A conversation's training text is its rows' ``formatted`` in order of
     ``turn``. Characters from ``loss_start`` up to ``loss_end`` are learnt: the
     text of assistant turns; the two are equal elsewhere. Control strings
-    inside texts and roles are escaped so that :func:`read_back` restores them;
-    a line break in a role becomes a space.
+    inside texts and roles, and line breaks in roles, are escaped so that
+    :func:`read_back` restores them.
     """
-    head = F.concat(F.lit(START), F.translate(escape(F.col("role")), "\n", " "), F.lit("\n"))
+    head = F.concat(F.lit(START), escape_role(F.col("role")), F.lit("\n"))
     body = escape(F.col("text"))
     learnt = F.when(F.col("role") == LEARNT_ROLE, F.length(body)).otherwise(0)
     return messages.select(
@@ -93,7 +102,8 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 current, started, turns, learnt, length = row["conv_id"], True, 0, 0, 0
                 all_text, learnt_text = hashlib.sha256(), hashlib.sha256()
             formatted = row["formatted"]
-            role, text = map(unescape, _TURN.fullmatch(formatted).groups())
+            role, text = _TURN.fullmatch(formatted).groups()
+            role, text = unescape_role(role), unescape(text)
             loss = unescape(formatted[row["loss_start"] : row["loss_end"]])
             all_text.update(f"{role}\n{text}\n".encode())
             learnt_text.update(loss.encode())

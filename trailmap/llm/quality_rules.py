@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +16,16 @@ SYMBOLS = "#*$%&|<>"
 #: Rows on which the cascade measures its rules, on average; their number
 #: doesn't grow with the table. The order affects only speed, never a verdict.
 SAMPLE_ROWS = 500
+#: Times below this can't be told apart from noise.
+LEAST_SECONDS = 0.005
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects the texts for which ``rejects`` is true."""
+    """Rejects the texts for which ``rejects`` is true, given a text's measures by name (see :func:`measures`)."""
 
     name: str
-    rejects: Column
+    rejects: Callable[[dict[str, Column]], Column]
 
 
 def _let(value: Column, use) -> Column:
@@ -73,75 +76,112 @@ def repeated_window_words(words: Column, width: int = 3) -> Column:
     return F.when(F.size(words) >= width, counted).otherwise(0)
 
 
-def with_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` with a struct ``measures`` of the counts that rules use; a null text counts as empty."""
+def measures(text: Column, words: Column) -> dict[str, Column]:
+    """What rules can ask of a text; Spark computes only the measures that a rule uses, when it comes to that rule."""
+    return {
+        "n_words": F.size(words),
+        "word_chars": without(text, SPACES),
+        "n_symbols": F.length(text) - without(text, SYMBOLS),
+        "n_dup_lines": duplicate_lines(text),
+        "n_repeat_words": repeated_window_words(words),
+        "n_lines": F.size(F.split(text, "\n")),
+        "n_exclamations": F.length(text) - without(text, "!"),
+    }
+
+
+BASE_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+BASE_RULES = [
+    Rule("few words", lambda m: m["n_words"] < 50),
+    Rule("repetition", lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"]),
+]
+#: Rules beyond length and repetition, for running text of any language.
+CONTENT_RULES = [
+    Rule("symbols", lambda m: 5 * m["n_symbols"] > m["n_words"]),
+    Rule("word length", lambda m: ~m["word_chars"].between(2 * m["n_words"], 20 * m["n_words"])),
+    Rule("duplicate lines", lambda m: 3 * m["n_dup_lines"] > m["n_lines"]),
+    Rule("exclamation", lambda m: 2 * m["n_exclamations"] > m["n_words"]),
+]
+
+
+def _cascade(rules: list[Rule], known: dict[str, Column]) -> Column:
+    """False from the first rule that rejects, after which Spark evaluates no other; else true."""
+    verdict = F.when(F.lit(False), False)
+    for rule in rules:
+        verdict = verdict.when(rule.rejects(known), False)
+    return verdict.otherwise(True)
+
+
+def passes(text_column: str, rules: list[Rule]) -> Column:
+    """Whether a text passes ``rules``, each of which computes its own measures."""
     text = F.coalesce(F.col(text_column), F.lit(""))
-    letters = without(text, SPACES)
-
-    def counts(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            letters.cast("long").alias("word_chars"),
-            (F.length(text) - without(text, SYMBOLS)).cast("long").alias("n_symbols"),
-            duplicate_lines(text).cast("long").alias("n_dup_lines"),
-            repeated_window_words(words).cast("long").alias("n_repeat_words"),
-        )
-
-    return docs.withColumn("measures", _let(text_words(text), counts))
-
-
-def content_rules(text_column: str = "text") -> list[Rule]:
-    """Rules beyond length and repetition, for running text of any language."""
-    text, m = F.coalesce(F.col(text_column), F.lit("")), F.col("measures")
-    return [
-        Rule("symbols", 5 * m["n_symbols"] > m["n_words"]),
-        Rule("word length", (m["word_chars"] > 20 * m["n_words"]) | (m["word_chars"] < 2 * m["n_words"])),
-        Rule("duplicate lines", 3 * m["n_dup_lines"] > F.size(F.split(text, "\n"))),
-        Rule("exclamation", 2 * (F.length(text) - without(text, "!")) > m["n_words"]),
-    ]
+    return _let(text_words(text), lambda words: _cascade(rules, measures(text, words)))
 
 
 def ordered_rules(docs: DataFrame, text_column: str, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """``rules`` by falling share of rejected rows per second of work, measured on a sample of ``docs``.
 
-    With an empty sample the given order stays.
+    A rule's work is the time it takes beyond a run without rules. With an
+    empty sample the given order stays.
     """
     fraction = min(1.0, sample_rows / max(1, docs.count()))
-    sample = with_measures(docs.sample(fraction, seed=7), text_column).persist()
+    sample = docs.select(text_column).sample(fraction, seed=7).persist()
+
+    def run(tried: list[Rule]) -> tuple[float, float]:
+        share = sample.agg(F.avg((~passes(text_column, tried)).cast("int")))
+        share.first()  # compiles the plan, so that the next run shows the rule's own work
+        began = time.perf_counter()
+        return share.first()[0], time.perf_counter() - began
+
     try:
         if not sample.count():
             return rules
-        worth = []
-        for rule in rules:
-            began = time.perf_counter()
-            share = sample.agg(F.avg(F.coalesce(rule.rejects, F.lit(False)).cast("int"))).first()[0]
-            worth.append(share / (time.perf_counter() - began))
-        return [rule for _, rule in sorted(zip(worth, rules), key=lambda x: -x[0])]
+        _, idle = run([])
+        worth = {rule.name: share / max(LEAST_SECONDS, took - idle) for rule in rules for share, took in [run([rule])]}
+        return sorted(rules, key=lambda rule: -worth[rule.name])
     finally:
         sample.unpersist()
 
 
+def good_texts(docs: DataFrame, text_column: str = "text", rules: list[Rule] | None = None) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with their columns as they are.
+
+    All rules, those on length and repetition included, form one cascade, and a
+    text's costlier measures are computed only if no earlier rule rejects it.
+    """
+    ordered = ordered_rules(docs, text_column, BASE_RULES + (CONTENT_RULES if rules is None else rules))
+    return docs.where(passes(text_column, ordered))
+
+
 def judge_quality(docs: DataFrame, text_column: str = "text", rules: list[Rule] | None = None) -> DataFrame:
-    """``docs`` with ``measures``, ``base_failed`` and ``kept``.
+    """``docs`` with ``measures``, ``base_failed`` and ``kept``, in place of any columns of these names.
 
-    The base rule rejects texts of fewer than 50 words and texts more than
+    The base rules reject texts of fewer than 50 words and texts more than
     half of whose words lie in repeated three-word runs. The other rules
-    (:func:`content_rules` unless given) follow as one ``CASE`` whose branches
-    Spark stops evaluating at the first rejection; the rules that reject most
-    per second of work, as measured on a sample, come first.
+    (``CONTENT_RULES`` unless given) follow as a cascade that ends at the first
+    rejection; the rules that reject most per second of work, as measured on a
+    sample, come first. Where only the verdict matters, :func:`good_texts`
+    saves the measures too.
 
     Null and blank texts have no words and fail the base rule. A rule that
     gives null doesn't reject. Every row is judged by itself, so repeated rows
     get equal verdicts, and an empty table gives an empty result.
     """
-    ordered = ordered_rules(docs, text_column, rules or content_rules(text_column))
-    measured = with_measures(docs, text_column)
-    m = F.col("measures")
-    base = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
-    cascade = F.when(base, False)
-    for rule in ordered:
-        cascade = cascade.when(rule.rejects, False)
-    return measured.withColumn("base_failed", base).withColumn("kept", cascade.otherwise(True))
+    ordered = ordered_rules(docs, text_column, CONTENT_RULES if rules is None else rules)
+    text = F.coalesce(F.col(text_column), F.lit(""))
+
+    def counts(words: Column) -> Column:
+        found = measures(text, words)
+        return F.struct(*[found[name].cast("long").alias(name) for name in BASE_MEASURES])
+
+    def verdicts(m: Column) -> Column:
+        known = measures(text, F.array()) | {name: m[name] for name in BASE_MEASURES}
+        failed = ~_cascade(BASE_RULES, known)
+        return F.struct(m.alias("measures"), failed.alias("base_failed"), (~failed & _cascade(ordered, known)).alias("kept"))
+
+    judged = _let(_let(text_words(text), counts), verdicts)
+    names = ["measures", "base_failed", "kept"]
+    rest = [F.col(f"`{name}`") for name in docs.columns if name not in names]
+    return docs.select(*rest, judged.alias("judged")).select(*rest, *[F.col("judged")[name].alias(name) for name in names])
 
 
 def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

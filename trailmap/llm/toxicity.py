@@ -19,6 +19,10 @@ EXAMPLES = 8000
 #: many texts hold the word, so those of a rare language count as well.
 LEAST_Z = 5.0
 NEIGHBORS = 15
+#: Examples in a block of the index.
+BLOCK = 32
+#: More than the rounding error of a cosine or its bound.
+ROUNDING = 1e-9
 #: Weight of the examples' overall share of toxic texts among the votes.
 PRIOR_WEIGHT = 0.2
 LEAST_SCORE = 0.5
@@ -47,34 +51,48 @@ def _counts(column: pa.Array, terms: np.ndarray | None = None) -> tuple[np.ndarr
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
-def telling_terms(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words found in clearly more toxic than other examples, sorted, and the log of each one's odds ratio."""
+def telling_terms(column: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Hashes of the words found in clearly more toxic than other examples, sorted."""
     row, word, _ = _counts(column)
     words, place = np.unique(word, return_inverse=True)
     ones, zeros = toxic.sum(), (1 - toxic).sum()
     if not ones or not zeros:
-        return np.zeros(0, np.uint64), np.zeros(0)
+        return np.zeros(0, np.uint64)
     with_toxic = np.bincount(place, weights=toxic[row], minlength=len(words))
     with_any = np.bincount(place, minlength=len(words))
     share = with_any / len(toxic)
     gap = with_toxic / ones - (with_any - with_toxic) / zeros
     z = gap / np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / ones + 1 / zeros))
-    telling = (z >= LEAST_Z) & (with_toxic >= 3)
-    with_toxic, with_any = with_toxic[telling], with_any[telling]
-    return words[telling], np.log((with_toxic + 0.5) / (with_any - with_toxic + 0.5) * zeros / ones)
+    return words[(z >= LEAST_Z) & (with_toxic >= 3)]
 
 
 class ExampleIndex:
-    """Examples' TF-IDF vectors, as a list of examples and weights for each term."""
+    """A block-max inverted index of the examples' TF-IDF vectors.
+
+    Each term lists the examples that hold it, block by block, and keeps its
+    largest weight in each block. These peaks bound the cosine that any example
+    of a block can reach, so blocks that can't hold a neighbor are passed over.
+    """
 
     def __init__(self, terms: np.ndarray, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, column: pa.Array):
         self.terms, self.idf, self.prior = terms, idf, float(toxic.mean()) if len(toxic) else 0.0
         row, term, weight = self._vectors(column)
-        used, place = np.unique(row, return_inverse=True)
+        # Examples with the same heaviest term lie side by side: alike vectors in a block make its bound tight.
+        by_weight = np.lexsort((-weight, row))
+        used, first = np.unique(row[by_weight], return_index=True)
+        used = used[np.argsort(term[by_weight][first], kind="stable")]
         self.ids, self.toxic = ids[used], toxic[used]
-        order = np.lexsort((place, term))
-        self.example, self.weight = place[order], weight[order]
-        self.starts = np.searchsorted(term[order], np.arange(len(terms) + 1))
+        place = np.zeros(len(column), np.int64)
+        place[used] = np.arange(len(used))
+        example = place[row]
+        order = np.lexsort((example, term))
+        self.example, self.weight = example[order], weight[order]
+        self.blocks = -(-len(used) // BLOCK)
+        cell = term[order] * self.blocks + self.example // BLOCK
+        self.starts = np.searchsorted(cell, np.arange(len(terms) * self.blocks + 1))
+        self.peaks = np.zeros(len(terms) * self.blocks)
+        np.maximum.at(self.peaks, cell, self.weight)
+        self.peaks = self.peaks.reshape(len(terms), self.blocks)
 
     def _vectors(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         row, term, count = _counts(column, self.terms)
@@ -83,18 +101,32 @@ class ExampleIndex:
         norm = np.sqrt(np.bincount(row, weights=weight**2, minlength=len(column)))
         return row, term, weight / norm[row]
 
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples of ``blocks`` that share a term, and their cosines."""
+        cells = (terms[:, None] * self.blocks + blocks).ravel()
+        starts = self.starts[cells]
+        sizes = self.starts[cells + 1] - starts
+        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        parts = np.repeat(np.repeat(weights, len(blocks)), sizes) * self.weight[at]
+        sums = np.bincount(self.example[at], weights=parts)
+        found = np.flatnonzero(sums)
+        return found, np.round(sums[found], 12)
+
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The examples of largest cosine among all that share a term; ties by id."""
-        held = [slice(self.starts[term], self.starts[term + 1]) for term in terms]
-        parts = np.concatenate([weight * self.weight[at] for weight, at in zip(weights, held)])
-        scores = np.bincount(np.concatenate([self.example[at] for at in held]), weights=parts)
-        found = np.flatnonzero(scores)
-        cosine = np.round(scores[found], 12)
-        if len(found) > NEIGHBORS:
-            near = cosine >= np.partition(cosine, -NEIGHBORS)[-NEIGHBORS]
-            found, cosine = found[near], cosine[near]
-        found = found[np.lexsort((found, -cosine))[:NEIGHBORS]]
-        return found, scores[found]
+        bounds = weights @ self.peaks[terms]
+        order = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
+        found, cosine = np.zeros(0, np.int64), np.zeros(0)
+        done, step, least = 0, 2, 0.0
+        while done < len(order) and bounds[order[done]] >= least - ROUNDING:
+            blocks = order[done : done + step]
+            more, near = self._cosines(terms, weights, blocks[bounds[blocks] >= least - ROUNDING])
+            found, cosine = np.r_[found, more], np.r_[cosine, near]
+            best = np.lexsort((self.ids[found], -cosine))[:NEIGHBORS]
+            found, cosine = found[best], cosine[best]
+            least = cosine[-1] if len(cosine) == NEIGHBORS else 0.0
+            done, step = done + step, 2 * step
+        return found, cosine
 
     def judge(self, column: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         """Score and nearest examples of each text; texts without any telling word get a score near 0."""
@@ -129,12 +161,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     About ``most_examples`` labelled texts that aren't held out serve as
     examples. Words found in clearly more of the toxic ones are the terms of a
-    TF-IDF space, whose document frequencies are counted over all documents; a
-    word weighs less if harmless examples hold it too. A text's score is the
-    vote of its 15 nearest examples, weighted by squared cosine and drawn
-    towards the share of toxic examples; ``nearest`` names them. All
-    examples that share a word with the text are compared, so the neighbors are
-    exact.
+    TF-IDF space, whose document frequencies are counted over all documents. A
+    text's score is the vote of its 15 nearest examples, weighted by squared
+    cosine and drawn towards the share of toxic examples; ``nearest`` names
+    them. The neighbors are exact: the index passes over a block of examples
+    only if none of them can be nearer than those found.
 
     A text without any such word, null and empty texts among them, gets a score
     near 0 and no neighbors, as do all texts if the examples have one label
@@ -143,13 +174,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     found = examples(docs, labels, label, most_examples, id_column, text_column)
     column = pa.array([text for _, text, _ in found], pa.large_string())
     ids, toxic = np.array([x[0] for x in found], np.int64), np.array([x[2] for x in found], float)
-    terms, odds = telling_terms(column, toxic)
+    terms = telling_terms(column, toxic)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     counted = texts.select("text").mapInArrow(partial(_term_counts, terms=terms), "term long, n long")
     seen = np.zeros(len(terms))
     for term, n in counted.groupBy("term").agg(F.sum("n")).collect() if len(terms) else []:  # a row for each term
         seen[term] = n
-    index = ExampleIndex(terms, odds * (np.log((docs.count() + 1) / (seen + 1)) + 1), ids, toxic, column)
+    index = ExampleIndex(terms, np.log((docs.count() + 1) / (seen + 1)) + 1, ids, toxic, column)
     scored = texts.mapInArrow(partial(_score, index=index), "id long, score double, nearest array<long>")
     return scored.select(
         F.col("id").alias(id_column),
