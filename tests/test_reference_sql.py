@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, same_rows
-from trailmap.plans import baskets, clicks, jobs, orders, suggestions, text
+from trailmap.plans import baskets, clicks, jobs, orders, suggestions, text, visits
 from trailmap.plans import reference_sql as sql
 
 CASES = {
@@ -35,6 +35,8 @@ CASES = {
     "word_count": (text.word_count, sql.WORD_COUNT),
     "document_word_count": (text.document_word_count, sql.DOCUMENT_WORD_COUNT),
     "document_keywords": (text.document_keywords, sql.DOCUMENT_KEYWORDS),
+    "text_phrases": (text.text_phrases, sql.TEXT_PHRASES),
+    "visits": (visits.visits_build, sql.VISITS),
     "text_pairs": (text.text_pair_frequencies, sql.TEXT_PAIR_FREQUENCIES),
     "text_window": (text.text_window_pairs, sql.TEXT_WINDOW_PAIRS),
     "next_word": (text.next_word_frequencies, sql.NEXT_WORD_FREQUENCIES),

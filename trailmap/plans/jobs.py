@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmap.operators.lines import line_pair_counts
-from trailmap.operators.neighbors import RULES
+from trailmap.operators.neighbors import RULES, check_rule
 from trailmap.operators.stripes import frequency_stripes
 from trailmap.operators.counts import normalize
 from trailmap.plans.text import word_count_of
@@ -212,6 +212,19 @@ def hybrid_frequency_job(
     return stripes
 
 
+def sequence_frequencies(df: DataFrame, items: str, method: str, window: int = 3) -> DataFrame:
+    """``item, neighbor, cnt, total, rel_freq`` of ``method`` over a column of item arrays.
+
+    Items are taken as they are: nothing is split or trimmed, and null items are
+    left out before positions are counted. An unknown method or a window below
+    1 is refused before any work.
+    """
+    _, rule = check_method(method)
+    check_rule(rule, window)
+    kept = df.select(F.filter(items, lambda x: x.isNotNull()).alias("items"))
+    return normalize(line_pair_counts(kept, "items", rule, window))
+
+
 def run_method(
     spark: SparkSession,
     method: str,

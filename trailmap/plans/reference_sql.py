@@ -299,6 +299,17 @@ NEIGHBORS_UNTIL_REPEAT = listing_sql(CLICK_POSITIONS, UNTIL_REPEAT, "visitor_id"
 NEIGHBORS_WINDOW = listing_sql(CLICK_POSITIONS, WINDOW3, "visitor_id")
 NEIGHBORS_HALT_ON_REPEAT = listing_sql(CLICK_POSITIONS, HALT_ON_REPEAT, "visitor_id")
 
+VISITS = """
+WITH v AS (SELECT DISTINCT view_id, visitor_id, viewed_at, page_type FROM page_views WHERE visitor_id IS NOT NULL),
+s AS (SELECT *, coalesce(viewed_at <= lag(viewed_at) OVER w + INTERVAL 30 MINUTES, false) AS goes_on
+      FROM v WINDOW w AS (PARTITION BY visitor_id ORDER BY viewed_at, view_id)),
+n AS (SELECT *, CAST(sum(CASE WHEN goes_on THEN 0 ELSE 1 END)
+                     OVER (PARTITION BY visitor_id ORDER BY viewed_at, view_id) AS BIGINT) AS visit_no FROM s)
+SELECT visitor_id, visit_no, min(viewed_at) AS started_at, max(viewed_at) AS ended_at, count(*) AS views,
+       first(page_type ORDER BY viewed_at, view_id) AS entry_page, last(page_type ORDER BY viewed_at, view_id) AS exit_page
+FROM n GROUP BY visitor_id, visit_no
+"""
+
 UNUSUAL_VISITOR_PATHS = f"""
 WITH steps AS ({pairs_sql(CLICK_POSITIONS, NEXT_ONE)}), shares AS ({PAGE_TRANSITION_FREQUENCIES})
 SELECT seq AS visitor_id, CAST(count(*) AS BIGINT) AS steps, avg(-ln(rel_freq)) AS surprise
@@ -325,6 +336,16 @@ SELECT doc_name, word, CAST(cnt AS BIGINT) AS cnt, CAST(docs AS BIGINT) AS docs,
        cnt * ln((SELECT count(DISTINCT doc_name) FROM held) / docs) AS weight
 FROM counts JOIN docs USING (word)
 """
+TEXT_PHRASES = f"""
+WITH p AS ({frequencies_sql(TEXT_LINE_POSITIONS, window_rule(1))}),
+t AS (SELECT item, neighbor, cnt, CAST(total AS DOUBLE) AS a,
+             CAST(sum(cnt) OVER (PARTITION BY neighbor) AS DOUBLE) AS b, CAST(sum(cnt) OVER () AS DOUBLE) AS n FROM p),
+cells AS (SELECT *, unnest([{{'o': cnt, 'e': a * b / n}}, {{'o': a - cnt, 'e': a * (n - b) / n}},
+                            {{'o': b - cnt, 'e': (n - a) * b / n}}, {{'o': n - a - b + cnt, 'e': (n - a) * (n - b) / n}}]) AS c FROM t)
+SELECT item AS word, neighbor AS next_word, cnt, a * b / n AS expected,
+       2 * sum(CASE WHEN c.o > 0 THEN c.o * ln(c.o / c.e) ELSE 0 END) AS score
+FROM cells GROUP BY item, neighbor, cnt, a, b, n HAVING cnt >= 2 AND cnt > a * b / n AND score >= 10.83
+"""
 TEXT_PAIR_FREQUENCIES = frequencies_sql(TEXT_LINE_POSITIONS, UNTIL_REPEAT)
 TEXT_WINDOW_PAIRS = frequencies_sql(TEXT_LINE_POSITIONS, WINDOW3)
 TEXT_HALT_FREQUENCIES = frequencies_sql(TEXT_LINE_POSITIONS, HALT_ON_REPEAT)

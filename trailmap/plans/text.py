@@ -67,6 +67,35 @@ def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keywords_of(read_table(spark, tables_dir, "text_lines"), "doc_name", "line")
 
 
+def phrases_of(lines: DataFrame, items: str = "tokens", least_score: float = 10.83) -> DataFrame:
+    """``word, next_word, cnt, expected, score``: neighbors that stand together more often than chance.
+
+    ``expected`` is the number of such pairs if the second word didn't depend on
+    the first; ``score`` is the log-likelihood ratio of that assumption. Pairs
+    seen once, no more than expected or with a score below ``least_score``
+    (10.83: one chance in a thousand) are left out.
+    """
+    counts = stash(line_pair_counts(lines, items, "window", 1), "adjacent-words")
+    n = F.lit(float(counts.agg(F.sum("cnt")).first()[0] or 0))
+    firsts = counts.groupBy("item").agg(F.sum("cnt").cast("double").alias("a"))
+    seconds = counts.groupBy("neighbor").agg(F.sum("cnt").cast("double").alias("b"))
+    a, b, both = F.col("a"), F.col("b"), F.col("cnt").cast("double")
+
+    def part(seen, row, column):
+        return F.when(seen > 0, seen * F.ln(seen / (row * column / n))).otherwise(0.0)
+
+    score = 2 * (part(both, a, b) + part(a - both, a, n - b) + part(b - both, n - a, b) + part(n - a - b + both, n - a, n - b))
+    scored = counts.where("cnt >= 2").join(firsts, "item").join(seconds, "neighbor").select(
+        F.col("item").alias("word"), F.col("neighbor").alias("next_word"), "cnt", (a * b / n).alias("expected"), score.alias("score")
+    )
+    return scored.where((F.col("cnt") > F.col("expected")) & (F.col("score") >= least_score))
+
+
+def text_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word pairs of the text lines to be treated as one term."""
+    return phrases_of(_lines(spark, tables_dir))
+
+
 def text_pair_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each later word among those following a word before it recurs in its line."""
     return normalize(line_pair_counts(_lines(spark, tables_dir), "tokens", "until_repeat"))
