@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, same_rows
-from trailmap.plans import baskets, clicks, jobs, orders, suggestions, text, visits
+from trailmap.plans import baskets, clicks, jobs, orders, refresh, stripe_store, suggestions, text, visits, word_index
 from trailmap.plans import reference_sql as sql
 
 CASES = {
@@ -16,6 +16,9 @@ CASES = {
     "basket_pairs": (baskets.basket_pair_frequencies, sql.BASKET_PAIR_FREQUENCIES),
     "next_item_top_k": (baskets.next_item_top_k, sql.NEXT_ITEM_TOP_K),
     "next_item_hit_rate": (baskets.next_item_hit_rate, sql.NEXT_ITEM_HIT_RATE),
+    "next_item_refresh": (refresh.next_item_refresh_job, sql.NEXT_ITEM_REFRESH),
+    "similar_items": (stripe_store.similar_items, sql.SIMILAR_ITEMS),
+    "word_index": (word_index.word_index_build, sql.WORD_INDEX),
     "share_drift": (baskets.basket_share_drift, sql.BASKET_SHARE_DRIFT),
     "visitor_suggestions": (suggestions.visitor_suggestions, sql.VISITOR_SUGGESTIONS),
     "pair_counts": (baskets.pair_counts, sql.BASKET_PAIR_COUNTS),

@@ -288,6 +288,24 @@ agg AS (SELECT CAST(count(*) FILTER (WHERE covered) AS BIGINT) AS cases,
 SELECT cases, hits, uncovered, CASE WHEN cases > 0 THEN hits / cases END AS hit_rate FROM agg
 """
 
+NEXT_ITEM_REFRESH = f"""
+WITH kept AS (SELECT DISTINCT row_id, basket_id, line_no, item_code, sold_at FROM basket_rows
+              WHERE item_code IS NOT NULL AND basket_id IS NOT NULL),
+times AS (SELECT basket_id AS seq, min(sold_at) AS t FROM kept GROUP BY basket_id),
+models AS (SELECT * FROM (VALUES ('old', TIMESTAMP '2026-05-01 00:00:00'), ('new', TIMESTAMP '2026-06-01 00:00:00')) AS m(model, until)),
+counts AS (SELECT model, item, neighbor, count(*) AS cnt
+           FROM ({pairs_sql(BASKET_POSITIONS, UNTIL_REPEAT)}) JOIN times USING (seq) JOIN models ON t < until GROUP BY ALL),
+ranked AS (SELECT model, item, neighbor, cnt / sum(cnt) OVER (PARTITION BY model, item) AS rel_freq,
+                  row_number() OVER (PARTITION BY model, item ORDER BY cnt DESC, neighbor) AS rk FROM counts),
+best AS (SELECT * FROM ranked WHERE rk <= 5),
+cases AS (SELECT item, neighbor FROM ({pairs_sql(BASKET_POSITIONS, NEXT_ONE)}) JOIN times USING (seq)
+          WHERE t >= TIMESTAMP '2026-06-01 00:00:00'),
+hits AS (SELECT model, count(*) AS n FROM cases JOIN best USING (item, neighbor) GROUP BY model),
+chosen AS (SELECT CASE WHEN coalesce((SELECT n FROM hits WHERE model = 'new'), 0)
+                         >= coalesce((SELECT n FROM hits WHERE model = 'old'), 0) THEN 'new' ELSE 'old' END AS model)
+SELECT model, item, CAST(rk AS INTEGER) AS rank, neighbor, rel_freq FROM best JOIN chosen USING (model)
+"""
+
 # -- queries over page views ----------------------------------------------------
 
 CLICK_PAIR_FREQUENCIES = frequencies_sql(CLICK_POSITIONS, UNTIL_REPEAT)
@@ -336,6 +354,14 @@ SELECT doc_name, word, CAST(cnt AS BIGINT) AS cnt, CAST(docs AS BIGINT) AS docs,
        cnt * ln((SELECT count(DISTINCT doc_name) FROM held) / docs) AS weight
 FROM counts JOIN docs USING (word)
 """
+WORD_INDEX = f"""
+WITH lines AS (SELECT doc_name, line_no, line_id, regexp_extract_all(line, '{_WORD}') AS toks
+               FROM text_lines WHERE line IS NOT NULL),
+placed AS (SELECT *, coalesce(sum(len(toks)) OVER (PARTITION BY doc_name ORDER BY line_no, line_id
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM lines),
+held AS (SELECT doc_name, before, unnest(toks) AS word, generate_subscripts(toks, 1) - 1 AS i FROM placed)
+SELECT word, doc_name, list(CAST(before + i AS BIGINT) ORDER BY before + i) AS positions FROM held GROUP BY word, doc_name
+"""
 TEXT_PHRASES = f"""
 WITH p AS ({frequencies_sql(TEXT_LINE_POSITIONS, window_rule(1))}),
 t AS (SELECT item, neighbor, cnt, CAST(total AS DOUBLE) AS a,
@@ -411,3 +437,15 @@ FROM (SELECT item, unnest(entries) AS e FROM stripe_parts WHERE item IS NOT NULL
 WHERE e.neighbor IS NOT NULL AND e.cnt IS NOT NULL
 GROUP BY item, e.neighbor
 """
+
+SIMILAR_ITEMS = f"""
+WITH v AS ({MERGED_STRIPE_ENTRIES}),
+squares AS (SELECT item, CAST(sum(cnt * cnt) AS DOUBLE) AS sq FROM v GROUP BY item),
+dots AS (SELECT a.item, b.item AS other, CAST(sum(a.cnt * b.cnt) AS DOUBLE) AS dot
+         FROM v a JOIN v b ON a.neighbor = b.neighbor AND a.item <> b.item GROUP BY ALL),
+found AS (SELECT d.item, other, least(dot / sqrt(s.sq * o.sq), 1.0) AS similarity
+          FROM dots d JOIN squares s ON d.item = s.item JOIN squares o ON d.other = o.item WHERE dot > 0)
+SELECT item, CAST(rk AS INTEGER) AS rank, other, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY item ORDER BY round(similarity, 9) DESC, other) AS rk FROM found)
+WHERE rk <= 5
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmap.operators.lines import line_pair_counts
+from trailmap.operators.similar import most_similar
 from trailmap.operators.stripes import count_stripes, merge_stripes as merge
 from trailmap.operators.stripes import normalize_stripes as normalize, stripe_entries
 from trailmap.session import scratch_path
@@ -37,6 +38,12 @@ def normalize_stripes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize(read_table(spark, tables_dir, "stripe_parts"))
 
 
+def similar_items(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each item, the ``k`` items followed by the most similar mix of items: its likely substitutes."""
+    entries = stripe_entries(read_table(spark, tables_dir, "stripe_parts"))
+    return most_similar(entries.groupBy("item", "neighbor").agg(F.sum("cnt").alias("cnt")), k)
+
+
 def batch_counts(lines: DataFrame, col: str = "line", window: int = 3) -> DataFrame:
     """``item, neighbor, cnt``: window counts of space-cut lines."""
     return line_pair_counts(line_sequences(lines, col, "space"), "tokens", "window", window)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trailmap.functions.tokenize import words
 from trailmap.operators.chunks import stash
 from trailmap.operators.itemsets import frequent_sets, rules
+from trailmap.operators.patterns import ordered_patterns
 from trailmap.plans.baskets import basket_pair_frequencies
 from trailmap.sources.tables import read_table
 
@@ -22,6 +23,12 @@ def association_rules(spark: SparkSession, tables_dir: str, percent: int = 1) ->
     return rules(stash(sets, "frequent-sets"), n)
 
 
+def ordered_item_patterns(spark: SparkSession, tables_dir: str, percent: int = 1) -> DataFrame:
+    """Item series of any length that at least ``percent`` in a hundred basket lines hold in the same order."""
+    lines = read_table(spark, tables_dir, "basket_lines").where(F.col("line").isNotNull())
+    return ordered_patterns(lines.select(words("line").alias("items")), percent)
+
+
 def suggestions_of(shares: DataFrame, page_views: DataFrame, k: int = 5) -> DataFrame:
     """``visitor_id, rank, last_product, suggestion, share``: ``k`` products each visitor hasn't viewed.
 
