@@ -4,7 +4,9 @@ import os
 import random
 import re
 
+from trailmap.llm import components
 from trailmap.llm.near_duplicates import near_duplicates
+from trailmap.operators.chunks import stash
 from trailmap.sources.tables import read_table
 
 
@@ -77,3 +79,18 @@ def test_sample_tables(spark, data_dir):
     for folder in ("sf0.001", "odd"):
         docs = read_table(spark, os.path.join(data_dir, folder), "documents")
         assert found(near_duplicates(docs)) == brute_groups([(r.doc_id, r.text) for r in docs.collect()])
+
+
+def test_links_of_a_large_group_shrink_to_one_for_each_member(spark, monkeypatch):
+    stored = []
+
+    def counting(df, name):
+        kept = stash(df, name)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(components, "stash", counting)
+    links = [(member, hub) for member in range(20, 320) for hub in range(20)] * 2
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(320)}
+    assert stored[0] == 300 * 20 and max(stored[1:]) < 2 * 320
