@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmap.operators.anchors import chunk_frequencies
 from trailmap.operators.chains import chances_of_reaching
 from trailmap.operators.chunks import DEFAULT_CHUNK, sequences_from_chunks, stash
 from trailmap.operators.counts import normalize
@@ -99,7 +100,7 @@ def unusual_visitor_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_view_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each product viewed after a product before it is viewed again."""
-    return pair_frequencies_of(_histories(spark, tables_dir, "product_code"), "until_repeat")
+    return chunk_frequencies(_histories(spark, tables_dir, "product_code"))
 
 
 def neighbors_until_repeat(spark: SparkSession, tables_dir: str) -> DataFrame:
