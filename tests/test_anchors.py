@@ -8,6 +8,7 @@ import pytest
 from tests import brute
 from trailmap.operators.anchors import chunk_frequencies, line_frequencies
 from trailmap.operators.chunks import chunks_from_arrays
+from trailmap.plans.jobs import pair_frequencies
 
 
 def _sequences():
@@ -28,3 +29,13 @@ def test_frequencies_at_anchors(spark, of_chunks):
     assert got == {(a, b): (n, totals[a], n / totals[a]) for (a, b), n in expect.items()}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not [x for x in plan.splitlines() if "Exchange" in x and "neighbor" in x]
+
+
+def test_basket_line_pairs_are_not_shuffled(spark):
+    df = spark.createDataFrame([("a b c a b",), ("c  a",), (None,), ("",)], "line string")
+    found = pair_frequencies(df)
+    got = {(r.item, r.neighbor): r.cnt for r in found.collect()}
+    lines = (["a", "b", "c", "a", "b"], ["c", "", "a"])
+    assert got == Counter((a, b) for s in lines for _, a, b in brute.pairs(s, "until_repeat"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Exchange" in x and "neighbor" in x]

@@ -23,6 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmap.operators.anchors import line_frequencies
 from trailmap.operators.lines import line_pair_counts
 from trailmap.operators.neighbors import RULES, check_rule
 from trailmap.operators.stripes import frequency_stripes
@@ -65,7 +66,7 @@ def _counts(df: DataFrame, col: str, mode: str, rule: str, window: int = 3) -> D
 
 def pair_frequencies(df: DataFrame, col: str = "line") -> DataFrame:
     """Until-repeat relative frequencies of whitespace-cut lines, as pair rows."""
-    return normalize(_counts(df, col, "whitespace", "until_repeat"))
+    return line_frequencies(line_sequences(df, col, "whitespace"))
 
 
 def stripe_frequencies(df: DataFrame, col: str = "line", window: int = 3) -> DataFrame:
@@ -246,12 +247,15 @@ def run_method(
     if int(reducers) < 1:
         raise ValueError("reducers must be at least 1")
     refuse_existing(spark, output_path, mode)
-    counts = _checkpointed(_counts(read_lines(spark, input_path), "line", tok, rule, window))
-    freqs = normalize(counts)
+    lines = read_lines(spark, input_path)
+    if rule == "until_repeat":
+        freqs = _checkpointed(line_frequencies(line_sequences(lines, "line", tok)))
+    else:
+        freqs = normalize(_checkpointed(_counts(lines, "line", tok, rule, window)))
     if method == "PairCoocur":
         write_pairs(freqs, output_path, reducers, mode)
     else:
-        write_stripes(frequency_stripes(counts), output_path, reducers, mode)
+        write_stripes(frequency_stripes(freqs.select("item", "neighbor", "cnt")), output_path, reducers, mode)
     return freqs
 
 
