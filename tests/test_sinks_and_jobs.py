@@ -157,6 +157,15 @@ def test_frequencies_by_method(spark, tmp_out):
     assert sorted(os.listdir(out)) == ["Hybrid", "PairCoocur", "Stripe"]
 
 
+@pytest.mark.parametrize("method", jobs.METHODS)
+def test_results_are_stored_in_columns(spark, tmp_out, method):
+    """What reads a result again, such as the text output, takes only the columns that it needs."""
+    folder = os.path.join(tmp_out, "in")
+    _write(folder, "part1.txt", BASKET_TEXT)
+    found = jobs.run_method(spark, method, 2, folder, os.path.join(tmp_out, "out"))
+    assert found.count() and found.inputFiles() and all(f.endswith(".parquet") for f in found.inputFiles())
+
+
 def test_relative_frequencies_output_parallelism(spark):
     lines = spark.createDataFrame([(x,) for x in BASKET_TEXT.splitlines()], "line string")
     out = jobs.relative_frequencies(lines, method="PairCoocur", num_partitions=3)

@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmap.operators.anchors import line_frequencies
+from trailmap.operators.chunks import stash
 from trailmap.operators.lines import line_pair_counts
 from trailmap.operators.neighbors import RULES, check_rule
 from trailmap.operators.stripes import frequency_stripes
 from trailmap.operators.counts import normalize
 from trailmap.plans.text import word_count_of
-from trailmap.session import checkpoint_root, scratch_path
+from trailmap.session import scratch_path
 from trailmap.sinks.text import (
     cluster_by_item,
     read_counts,
@@ -150,12 +151,6 @@ def write_pairs_query(
 # Folder-to-folder jobs ----------------------------------------------------
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the session's checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def word_count_job(
     spark: SparkSession, input_path: str, output_path: str, mode: str = "errorifexists"
 ) -> DataFrame:
@@ -192,7 +187,7 @@ def stripe_frequency_job(
     refuse_existing(spark, output_path, mode)
     if int(num_files) < 1:
         raise ValueError("num_files must be at least 1")
-    stripes = _checkpointed(stripe_frequencies(read_lines(spark, input_path)))
+    stripes = stash(stripe_frequencies(read_lines(spark, input_path)), "stripes")
     write_stripes(stripes, output_path, num_files, mode)
     return stripes
 
@@ -208,7 +203,7 @@ def hybrid_frequency_job(
     refuse_existing(spark, output_path, mode)
     if int(num_files) < 1:
         raise ValueError("num_files must be at least 1")
-    stripes = _checkpointed(hybrid_frequencies(read_lines(spark, input_path)))
+    stripes = stash(hybrid_frequencies(read_lines(spark, input_path)), "stripes")
     write_stripes(stripes, output_path, num_files, mode)
     return stripes
 
@@ -249,9 +244,9 @@ def run_method(
     refuse_existing(spark, output_path, mode)
     lines = read_lines(spark, input_path)
     if rule == "until_repeat":
-        freqs = _checkpointed(line_frequencies(line_sequences(lines, "line", tok)))
+        freqs = stash(line_frequencies(line_sequences(lines, "line", tok)), "frequencies")
     else:
-        freqs = normalize(_checkpointed(_counts(lines, "line", tok, rule, window)))
+        freqs = normalize(stash(_counts(lines, "line", tok, rule, window), "pair-counts"))
     if method == "PairCoocur":
         write_pairs(freqs, output_path, reducers, mode)
     else:
