@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests import brute
-from trailmap.operators.anchors import chunk_frequencies, line_frequencies
+from trailmap.operators.anchors import chunk_frequencies, line_frequencies, window_frequencies
 from trailmap.operators.chunks import chunks_from_arrays
 from trailmap.plans.jobs import pair_frequencies
 
@@ -39,3 +39,18 @@ def test_basket_line_pairs_are_not_shuffled(spark):
     assert got == Counter((a, b) for s in lines for _, a, b in brute.pairs(s, "until_repeat"))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not [x for x in plan.splitlines() if "Exchange" in x and "neighbor" in x]
+
+
+def test_window_frequencies_move_pairs_once(spark):
+    """Item "a" is in every line, so it is one of the frequent ones."""
+    seqs = [["a", *s, "a", f"w{i}", f"v{i}"] for i, s in enumerate(_sequences())] + [[], ["b"]]
+    found = window_frequencies(spark.createDataFrame([(s,) for s in seqs] + [(None,)], "tokens array<string>"), "tokens", 3)
+    expect = Counter((a, b) for s in seqs for _, a, b in brute.pairs(s, "window", 3))
+    totals = Counter()
+    for (a, _), n in expect.items():
+        totals[a] += n
+    got = {(r.item, r.neighbor): (r.cnt, r.total, r.rel_freq) for r in found.collect()}
+    assert got == {(a, b): (n, totals[a], n / totals[a]) for (a, b), n in expect.items()}
+    assert found.count() == len(expect)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan
