@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from tests import brute
+from trailmap.operators import anchors
 from trailmap.operators.anchors import chunk_frequencies, line_frequencies, window_frequencies
 from trailmap.operators.chunks import chunks_from_arrays
 from trailmap.plans.jobs import pair_frequencies
@@ -31,6 +32,18 @@ def test_frequencies_at_anchors(spark, of_chunks):
     assert not [x for x in plan.splitlines() if "Exchange" in x and "neighbor" in x]
 
 
+@pytest.mark.parametrize("of_chunks", [False, True])
+def test_more_pairs_are_counted_in_more_tasks(spark, monkeypatch, of_chunks):
+    """A task's memory holds the pairs of its group, so groups don't grow with the input."""
+    monkeypatch.setattr(anchors, "PAIRS", 3)
+    seqs = _sequences()
+    df = spark.createDataFrame(list(enumerate(seqs)), "id long, tokens array<string>")
+    found = chunk_frequencies(chunks_from_arrays(df, "id", "tokens", 4)) if of_chunks else line_frequencies(df)
+    expect = Counter((a, b) for s in seqs for _, a, b in brute.pairs(s, "until_repeat"))
+    assert {(r.item, r.neighbor): r.cnt for r in found.collect()} == expect
+    assert found.rdd.getNumPartitions() >= len(expect) / 3 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_basket_line_pairs_are_not_shuffled(spark):
     df = spark.createDataFrame([("a b c a b",), ("c  a",), (None,), ("",)], "line string")
     found = pair_frequencies(df)

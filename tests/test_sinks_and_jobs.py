@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from trailmap.plans import jobs
@@ -74,6 +75,27 @@ def test_write_stripes_format(spark, tmp_out):
     assert got == ["a\t<(a,0.75)(b,0.25)>", "c\t<(x,1.0E-4)(y,0.9999)>"]
 
 
+@pytest.mark.parametrize("write", [write_pairs, write_stripes])
+def test_text_larger_than_memory_is_sorted(spark, tmp_out, monkeypatch, write):
+    """The few tasks that write hold a set amount of text in memory; here 1 MB of about 15."""
+    limits = []
+    monkeypatch.setattr(RDD, "_memory_limit", lambda self: limits.append(1) or 1)
+    rows = spark.range(3000).select(
+        F.format_string("é%04d", F.col("id") * 7 % 3000).alias("item"), F.repeat(F.lit("n"), 10000).alias("neighbor"),
+        F.lit(0.5).alias("rel_freq"), F.create_map(F.repeat(F.lit("n"), 10000), F.lit(0.5)).alias("stripe"),
+    ).unionByName(spark.sql("select cast(null as string) item, 'x' neighbor, 1D rel_freq, map('x', 1D) stripe"))
+    out = os.path.join(tmp_out, "out")
+    write(rows.drop("stripe" if write is write_pairs else "neighbor"), out, 2)
+    found = []
+    for f in _files(out):
+        with open(os.path.join(out, f), encoding="utf-8") as fh:
+            items = [line[:5] for line in fh]
+        assert items == sorted(items)
+        found += items
+    assert limits and len(_files(out)) <= 2
+    assert sorted(found) == ["\n"] + [f"é{i:04d}" for i in range(3000)]
+
+
 def test_sink_argument_checks(spark, tmp_out):
     df = spark.createDataFrame([("a", 1)], "word string, cnt bigint")
     with pytest.raises(ValueError):
